@@ -17,7 +17,8 @@ from ordermend.operators import diagnostics as D
 from ordermend.operators import duplicates as DU
 from ordermend.operators import standardize as N
 from ordermend.operators.verify import verification_report
-from ordermend.plans.runtime import read_master, read_raw, release
+from ordermend.execution import release
+from ordermend.plans.runtime import read_master, read_raw
 from ordermend.sources.export import export_counts as count_export
 from ordermend.sources.master import ProductMaster
 from ordermend.sources.store import TableStore

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermend.operators import reports as R
 from ordermend.plans.cleanup_jobs import cleanup_result
-from ordermend.plans.runtime import materialize
+from ordermend.execution import materialize
 
 REPORT_NAMES = ("valid_sales", "monthly_kpis", "category_sales", "product_ranking", "country_sales",
                 "customer_summary", "customer_segments")
