@@ -105,8 +105,24 @@ def parse_order_time(c: str | Column) -> Column:
 
 
 def iso_text(ts: str | Column) -> Column:
-    """A timestamp_ntz written as yyyy-MM-dd HH:mm:ss."""
-    return F.date_format(col(ts), "yyyy-MM-dd HH:mm:ss")
+    """A timestamp_ntz written as yyyy-MM-dd HH:mm:ss.
+
+    A plain cast never consults the session time zone; ``date_format`` would, and would move
+    a wall-clock time that falls into a daylight-saving gap.
+    """
+    return col(ts).cast("string")
+
+
+def day_first_text(ts: str | Column) -> Column:
+    """A timestamp_ntz written as dd.MM.yyyy HH:mm, without consulting the session time zone."""
+    s = iso_text(ts)
+    return F.concat(F.substring(s, 9, 2), F.lit("."), F.substring(s, 6, 2), F.lit("."), F.substring(s, 1, 4),
+                    F.lit(" "), F.substring(s, 12, 5))
+
+
+def month_text(d: str | Column) -> Column:
+    """A date written as yyyy-MM."""
+    return F.substring(col(d).cast("string"), 1, 7)
 
 
 def month_start(ts: str | Column) -> Column:

@@ -198,8 +198,8 @@ def report_highlights(monthly: DataFrame, categories: DataFrame, countries: Data
     one = months.crossJoin(cat).crossJoin(cty)
     null_value = F.lit(None).cast("decimal(5,2)")
     return one.select(C.unpivot_rows([
-        ("first month", F.date_format("first", "yyyy-MM"), null_value),
-        ("last month", F.date_format("last", "yyyy-MM"), null_value),
+        ("first month", C.month_text("first"), null_value),
+        ("last month", C.month_text("last"), null_value),
         ("largest category", F.col("cat.label"), F.col("cat.value").cast("decimal(5,2)")),
         ("largest country", F.col("cty.label"), F.col("cty.value").cast("decimal(5,2)")),
     ], ["metric", "label", "value"]))
