@@ -13,7 +13,6 @@ ranges, the sizes of their earlier ranges.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,43 +33,45 @@ def number_copies(df: DataFrame, keys: Sequence[str] = rules.EXPORT_COLUMNS,
        ranked within (keys, bucket) - a task never holds more than ``bucket_rows`` rows of a
        group;
     2. a narrow aggregate over a hash of the keys finds groups present in several buckets
-       (a hash collision only adds work, never changes a result);
+       (a hash collision only adds work, never changes a result); it reads the ranked rows,
+       so the input is shuffled and computed only once;
     3. for those groups only, bucket sizes are summed into offsets and added to the ranks.
        The offsets table is empty for typical data, so adaptive execution drops the join.
     """
     keys = list(keys)
-    bucket = "_copy_bucket"
-    keyed = df.withColumn(bucket, F.call_function("div", F.col(order_col), F.lit(bucket_rows)))
+    bucket, key = "_copy_bucket", "_copy_key"
+    # One struct key: struct equality treats NULL fields as equal, and joining on the same
+    # expression the window partitions by lets the final join reuse that partitioning.
+    keyed = df.withColumns({
+        key: F.struct(*keys),
+        bucket: F.call_function("div", F.col(order_col), F.lit(bucket_rows)),
+    })
     ranked = keyed.withColumn(
         "_copy_local",
-        F.row_number().over(Window.partitionBy(*keys, bucket).orderBy(order_col)),
+        F.row_number().over(Window.partitionBy(key, bucket).orderBy(order_col)),
     )
 
+    # Every branch below reads ``ranked``, so they all share its single shuffle and the
+    # input is computed once.
     key_hash = F.xxhash64(*keys)
     spanning = (
-        keyed.groupBy(key_hash.alias("_copy_hash"))
+        ranked.groupBy(key_hash.alias("_copy_hash"))
         .agg(F.min(bucket).alias("_lo"), F.max(bucket).alias("_hi"))
         .where(F.col("_lo") < F.col("_hi"))
         .select("_copy_hash")
     )
-    spread = keyed.withColumn("_copy_hash", key_hash).join(spanning, "_copy_hash", "left_semi")
-    sizes = spread.groupBy(*keys, bucket).agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    renamed = [F.col(k).alias(f"_copy_key{i}") for i, k in enumerate(keys)]
+    spread = ranked.withColumn("_copy_hash", key_hash).join(spanning, "_copy_hash", "left_semi")
+    sizes = spread.groupBy(key, bucket).agg(F.max("_copy_local").alias("_n"))
+    earlier = Window.partitionBy(key).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         sizes.withColumn("_copy_offset", F.sum("_n").over(earlier))
         .where(F.col("_copy_offset").isNotNull())
-        .select(*renamed, F.col(bucket).alias("_copy_obucket"), "_copy_offset")
+        .select(key, bucket, "_copy_offset")
     )
-    cond = reduce(
-        lambda a, b: a & b,
-        [F.col(k).eqNullSafe(F.col(f"_copy_key{i}")) for i, k in enumerate(keys)]
-        + [F.col(bucket) == F.col("_copy_obucket")],
-    )
-    joined = ranked.join(offsets, cond, "left")
+    joined = ranked.join(offsets, [key, bucket], "left")
     return (
         joined.withColumn(out, (F.col("_copy_local") + F.coalesce(F.col("_copy_offset"), F.lit(0))).cast("int"))
-        .drop(bucket, "_copy_local", "_copy_offset", "_copy_obucket", *[f"_copy_key{i}" for i in range(len(keys))])
+        .drop(key, bucket, "_copy_local", "_copy_offset")
     )
 
 
