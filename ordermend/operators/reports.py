@@ -139,29 +139,40 @@ def approx_country_customers(valid: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def headline_metrics(clean: DataFrame) -> DataFrame:
+def headline_metrics(clean: DataFrame, reports: dict[str, DataFrame] | None = None) -> DataFrame:
     """Eleven (metric, value) rows: seven headline numbers and four report reconciliations,
-    each the report's revenue total minus the revenue of all valid lines (must be 0)."""
+    each the report's revenue total minus the revenue of all valid lines (must be 0).
+
+    ``reports`` may hold already computed ``monthly_kpis``, ``category_sales``,
+    ``country_sales``, ``customer_summary`` and ``customer_segments``; the rest comes from one
+    pass over the clean lines.
+    """
+    reports = dict(reports or {})
     valid = valid_sales(clean)
-    summary = customer_summary(valid)
-    totals = valid.agg(
-        F.sum("line_total").alias("revenue"),
-        F.count_distinct("order_id").alias("orders"),
+    if "customer_summary" not in reports:
+        reports["customer_summary"] = customer_summary(valid)
+    builders = {"monthly_kpis": monthly_kpis, "category_sales": category_sales, "country_sales": country_sales}
+    for name, build in builders.items():
+        if name not in reports:
+            reports[name] = build(valid)
+    if "customer_segments" not in reports:
+        reports["customer_segments"] = customer_segments(reports["customer_summary"])
+    is_valid = F.col("status") != F.lit("cancelled")
+    totals = clean.agg(
+        F.sum(F.when(is_valid, F.col("line_total"))).alias("revenue"),
+        F.count_distinct(F.when(is_valid, F.col("order_id"))).alias("orders"),
+        F.count_distinct(F.when(~is_valid, F.col("order_id"))).alias("cancelled_orders"),
+        F.count_distinct("order_id").alias("all_orders"),
     )
-    customers = summary.agg(
+    customers = reports["customer_summary"].agg(
         F.count(F.lit(1)).alias("customers"),
         F.count_if(F.col("orders") > 1).alias("repeaters"),
     )
-    cancelled = clean.agg(
-        F.count_distinct(F.when(F.col("status") == F.lit("cancelled"), F.col("order_id"))).alias("cancelled_orders"),
-        F.count_distinct("order_id").alias("all_orders"),
-    )
-    monthly = monthly_kpis(valid).agg(F.count(F.lit(1)).alias("months"), F.sum("revenue").alias("m_rev"))
-    category = category_sales(valid).agg(F.sum("revenue").alias("c_rev"))
-    country = country_sales(valid).agg(F.sum("revenue").alias("n_rev"))
-    segment = customer_segments(summary).agg(F.sum("revenue").alias("s_rev"))
-    one = totals.crossJoin(customers).crossJoin(cancelled).crossJoin(monthly).crossJoin(category) \
-        .crossJoin(country).crossJoin(segment)
+    monthly = reports["monthly_kpis"].agg(F.count(F.lit(1)).alias("months"), F.sum("revenue").alias("m_rev"))
+    category = reports["category_sales"].agg(F.sum("revenue").alias("c_rev"))
+    country = reports["country_sales"].agg(F.sum("revenue").alias("n_rev"))
+    segment = reports["customer_segments"].agg(F.sum("revenue").alias("s_rev"))
+    one = totals.crossJoin(customers).crossJoin(monthly).crossJoin(category).crossJoin(country).crossJoin(segment)
     rev = F.col("revenue")
     rows = [
         ("revenue (excl. cancelled)", rev),
@@ -177,9 +188,8 @@ def headline_metrics(clean: DataFrame) -> DataFrame:
         ("check: country total - revenue (must be 0)", F.col("n_rev") - rev),
         ("check: segment total - revenue (must be 0)", F.col("s_rev") - rev),
     ]
-    return one.select(F.inline(F.array(*[
-        F.struct(F.lit(name).alias("metric"), value.cast("decimal(38,2)").alias("value")) for name, value in rows
-    ])))
+    return one.select(C.unpivot_rows([(name, value.cast("decimal(38,2)")) for name, value in rows],
+                                     ["metric", "value"]))
 
 
 def _largest(df: DataFrame, name_col: str) -> DataFrame:

@@ -27,10 +27,17 @@ def publish(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
-def publish_reports(clean: DataFrame) -> dict[str, DataFrame]:
-    """Publish the seven reports over ``clean`` and return them by name."""
+def publish_reports(clean: DataFrame, keep: bool = False) -> dict[str, DataFrame]:
+    """Publish the seven reports over ``clean`` and return them by name.
+
+    With ``keep`` the six aggregated reports (small next to the lines) are kept in memory
+    and on local disk after their first use, so the headline numbers and readers of the
+    published names reuse them instead of aggregating the lines again.
+    """
     valid = R.valid_sales(clean)
     summary = R.customer_summary(valid)
+    if keep:
+        summary = summary.persist()
     reports = {
         "valid_sales": valid,
         "monthly_kpis": R.monthly_kpis(valid),
@@ -40,6 +47,8 @@ def publish_reports(clean: DataFrame) -> dict[str, DataFrame]:
         "customer_summary": summary,
         "customer_segments": R.customer_segments(summary),
     }
+    if keep:
+        reports = {n: (df if n in ("valid_sales", "customer_summary") else df.persist()) for n, df in reports.items()}
     for name, df in reports.items():
         publish(df, name)
     return reports
@@ -48,8 +57,7 @@ def publish_reports(clean: DataFrame) -> dict[str, DataFrame]:
 def build_reports(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """Publish all reports and return the headline metrics with report reconciliations."""
     clean = materialize(_clean(spark, data_dir, as_of))
-    publish_reports(clean)
-    return R.headline_metrics(clean)
+    return R.headline_metrics(clean, publish_reports(clean, keep=True))
 
 
 def valid_sales(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
