@@ -1,8 +1,8 @@
 """Reject, load and log: turn standardized rows into clean lines, rejects and a change log.
 
 ``build_stage`` computes every candidate value of every raw row in one plan with a single
-full shuffle (the copy numbering); clean lines, rejects and the change log are three
-projections of that stage, so they always agree with one another.
+full shuffle of the raw columns (the copy numbering); clean lines, rejects and the change
+log are three projections of that stage, so they always agree with one another.
 """
 
 from __future__ import annotations
@@ -33,15 +33,19 @@ STAGE_COLUMNS = (
 )
 
 
-def candidates(raw: DataFrame, master: ProductMaster | DataFrame) -> DataFrame:
-    """Every raw row with its parsed, normalized and looked-up candidate values (no shuffle
-    of the big table: the master is broadcast and e-mail votes go through a semi join)."""
+def with_recovered_email(raw: DataFrame) -> DataFrame:
+    """Raw rows with ``email_n``, ``email_final`` and ``email_recovered`` (votes come from a
+    narrow scan of two columns; the big table is not shuffled)."""
+    return recover_order_email(standardize_order_fields(raw).drop("status_n", "country_n"))
+
+
+def candidates(rows: DataFrame, master: ProductMaster | DataFrame) -> DataFrame:
+    """Parsed, normalized and looked-up candidate values (narrow; the master is broadcast)."""
     return (
-        raw.transform(parse_order_dates)
-        .transform(standardize_order_fields)
+        rows.transform(parse_order_dates)
+        .withColumns({"status_n": C.normalize_status("status"), "country_n": C.map_country("country")})
         .transform(standardize_line_fields)
         .transform(lambda d: enrich_from_master(d, master))
-        .transform(recover_order_email)
     )
 
 
@@ -69,8 +73,13 @@ def reject_reason(as_of: Column, statuses: Sequence[str] = rules.STATUSES) -> Co
 
 def build_stage(raw: DataFrame, master: ProductMaster | DataFrame, as_of: str | None = None,
                 bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
-    """All candidate values, the copy number and the reject reason of every raw row."""
-    staged = number_copies(candidates(raw, master), bucket_rows=bucket_rows)
+    """All candidate values, the copy number and the reject reason of every raw row.
+
+    E-mails are recovered first (narrow), copies are numbered over the raw columns (the one
+    full shuffle, kept as narrow as possible), and the remaining candidates are computed
+    after it.
+    """
+    staged = candidates(number_copies(with_recovered_email(raw), bucket_rows=bucket_rows), master)
     return staged.select(*STAGE_COLUMNS).withColumn("reason", reject_reason(C.as_of_literal(as_of)))
 
 

@@ -34,44 +34,47 @@ def number_copies(df: DataFrame, keys: Sequence[str] = rules.EXPORT_COLUMNS,
        group;
     2. a narrow aggregate over a hash of the keys finds groups present in several buckets
        (a hash collision only adds work, never changes a result); it reads the ranked rows,
-       so the input is shuffled and computed only once;
+       so the input is shuffled and computed only once, by (hash, bucket);
     3. for those groups only, bucket sizes are summed into offsets and added to the ranks.
        The offsets table is empty for typical data, so adaptive execution drops the join.
     """
     keys = list(keys)
-    bucket, key = "_copy_bucket", "_copy_key"
-    # One struct key: struct equality treats NULL fields as equal, and joining on the same
-    # expression the window partitions by lets the final join reuse that partitioning.
+    bucket, key_hash = "_copy_bucket", "_copy_hash"
+    # Rows move once, by (hash of the keys, bucket). The window, the aggregates and the final
+    # join below all accept that partitioning, so nothing else of the input is shuffled;
+    # exact key equality is checked inside each (hash, bucket) partition.
     keyed = df.withColumns({
-        key: F.struct(*keys),
+        key_hash: F.xxhash64(*keys),
         bucket: F.call_function("div", F.col(order_col), F.lit(bucket_rows)),
-    })
+    }).repartition(key_hash, bucket)
     ranked = keyed.withColumn(
         "_copy_local",
-        F.row_number().over(Window.partitionBy(key, bucket).orderBy(order_col)),
+        F.row_number().over(Window.partitionBy(key_hash, bucket, *keys).orderBy(order_col)),
     )
-
-    # Every branch below reads ``ranked``, so they all share its single shuffle and the
-    # input is computed once.
-    key_hash = F.xxhash64(*keys)
     spanning = (
-        ranked.groupBy(key_hash.alias("_copy_hash"))
+        ranked.groupBy(key_hash)
         .agg(F.min(bucket).alias("_lo"), F.max(bucket).alias("_hi"))
         .where(F.col("_lo") < F.col("_hi"))
-        .select("_copy_hash")
+        .select(key_hash)
     )
-    spread = ranked.withColumn("_copy_hash", key_hash).join(spanning, "_copy_hash", "left_semi")
-    sizes = spread.groupBy(key, bucket).agg(F.max("_copy_local").alias("_n"))
-    earlier = Window.partitionBy(key).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    spread = ranked.join(spanning, key_hash, "left_semi")
+    sizes = spread.groupBy(key_hash, bucket, *keys).agg(F.max("_copy_local").alias("_n"))
+    earlier = Window.partitionBy(key_hash, *keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    other = [f"_copy_k{i}" for i in range(len(keys))]
     offsets = (
         sizes.withColumn("_copy_offset", F.sum("_n").over(earlier))
         .where(F.col("_copy_offset").isNotNull())
-        .select(key, bucket, "_copy_offset")
+        .select(F.col(key_hash).alias("_copy_ohash"), F.col(bucket).alias("_copy_obucket"),
+                *[F.col(k).alias(o) for k, o in zip(keys, other)], "_copy_offset")
     )
-    joined = ranked.join(offsets, [key, bucket], "left")
+    # Struct equality treats NULL fields as equal; written as a negated inequality it stays a
+    # filter inside the (hash, bucket) join instead of becoming join keys.
+    same_key = ~(F.struct(*keys) != F.struct(*[F.col(o).alias(k) for k, o in zip(keys, other)]))
+    cond = (F.col(key_hash) == F.col("_copy_ohash")) & (F.col(bucket) == F.col("_copy_obucket")) & same_key
+    joined = ranked.join(offsets, cond, "left")
     return (
         joined.withColumn(out, (F.col("_copy_local") + F.coalesce(F.col("_copy_offset"), F.lit(0))).cast("int"))
-        .drop(key, bucket, "_copy_local", "_copy_offset")
+        .drop(key_hash, bucket, "_copy_local", "_copy_offset", "_copy_ohash", "_copy_obucket", *other)
     )
 
 
