@@ -52,16 +52,14 @@ def number_in_order(df: DataFrame, order_cols: Sequence[Column | str], bucket_ex
     ``bucket_exprs`` name the columns that split rows into ordered buckets; ordering by them
     and then by ``order_cols`` must equal ordering by ``order_cols`` alone (for example the
     file name and ``line_no div 65536`` for rows ordered by file name and line number).
-    ``order_cols`` must be unique. The result does not depend on partitioning.
+    ``order_cols`` must be unique and the bucket columns never NULL. The result does not
+    depend on partitioning.
     """
     names = list(bucket_exprs)
     keyed = df.withColumns(bucket_exprs)
     local = keyed.withColumn("_local", F.row_number().over(Window.partitionBy(*names).orderBy(*map(_c, order_cols))))
     counts = keyed.groupBy(*names).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = bucket_offsets(counts, names).select(*[F.col(n).alias(f"_o_{n}") for n in names], "_offset")
-    cond = None
-    for n in names:
-        c = F.col(n).eqNullSafe(F.col(f"_o_{n}"))
-        cond = c if cond is None else cond & c
-    return local.join(offsets, cond).withColumn(out, (F.col("_offset") + F.col("_local")).cast("bigint")).drop(
-        "_local", "_offset", *names, *[f"_o_{n}" for n in names])
+    offsets = bucket_offsets(counts, names).select(*names, "_offset")
+    # Joining on the window's own partition columns keeps the rows where the window left them.
+    return local.join(offsets, names).withColumn(out, (F.col("_offset") + F.col("_local")).cast("bigint")).drop(
+        "_local", "_offset", *names)
