@@ -28,7 +28,7 @@ class ProductMaster:
 
 
 def validate_master(df: DataFrame) -> ProductMaster:
-    """Check that no column is NULL and no sku repeats (byte-exact), in one aggregate pass.
+    """Check that no column is NULL and no sku repeats (byte-exact), in one job.
 
     Raises MasterValidationError on a violation, so nothing downstream is published.
     """
@@ -39,12 +39,14 @@ def validate_master(df: DataFrame) -> ProductMaster:
     stats = df.agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(any_null).alias("null_rows"),
+        F.count("sku").alias("skus"),
+        F.count_distinct("sku").alias("distinct_skus"),
     ).first()
-    repeated = df.groupBy("sku").count().where(F.col("count") > 1).count()
+    repeated = stats["skus"] - stats["distinct_skus"]
     if stats["null_rows"]:
         raise MasterValidationError(f"product master has {stats['null_rows']} rows with a NULL column")
     if repeated:
-        raise MasterValidationError(f"product master repeats {repeated} sku values")
+        raise MasterValidationError(f"product master has {repeated} repeated sku values")
     return ProductMaster(df, int(stats["rows"]))
 
 

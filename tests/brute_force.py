@@ -1,4 +1,4 @@
-"""Straightforward single-process versions of a few jobs, used only as test references."""
+"""Straightforward single-process versions of a few jobs, used only as test oracles."""
 
 from __future__ import annotations
 
