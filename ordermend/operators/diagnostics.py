@@ -79,9 +79,12 @@ def respelled_duplicates(clean: DataFrame) -> DataFrame:
         "first_src_row", "last_src_row")
 
 
-def _order_outcomes(stage: DataFrame) -> DataFrame:
-    """Per non-NULL order: first copies, clean lines and lost lines (rejected, not duplicates)."""
-    lost = F.col("reason").isNotNull() & (F.col("reason") != F.lit(rules.REASON_DUPLICATE))
+def _order_outcomes(stage: DataFrame, duplicates_are_lost: bool = False) -> DataFrame:
+    """Per non-NULL order: first copies, clean lines and lost lines. A dropped exact repeat
+    loses no information, so it is not a lost line unless ``duplicates_are_lost``."""
+    lost = F.col("reason").isNotNull()
+    if not duplicates_are_lost:
+        lost = lost & (F.col("reason") != F.lit(rules.REASON_DUPLICATE))
     return stage.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
         F.count_if(F.col("copy_no") == 1).alias("raw_lines"),
         F.count_if(F.col("reason").isNull()).alias("clean_lines"),
@@ -89,16 +92,16 @@ def _order_outcomes(stage: DataFrame) -> DataFrame:
     )
 
 
-def partially_rejected_orders(stage: DataFrame) -> DataFrame:
+def partially_rejected_orders(stage: DataFrame, duplicates_are_lost: bool = False) -> DataFrame:
     """Orders that lost lines to rejection, with kept and lost line counts."""
-    return _order_outcomes(stage).where(F.col("lost_lines") > 0).select(
+    return _order_outcomes(stage, duplicates_are_lost).where(F.col("lost_lines") > 0).select(
         "order_id", "raw_lines", "clean_lines", "lost_lines",
         (F.col("clean_lines") == 0).alias("fully_rejected"))
 
 
-def rejection_impact(stage: DataFrame, clean: DataFrame) -> DataFrame:
+def rejection_impact(stage: DataFrame, clean: DataFrame, duplicates_are_lost: bool = False) -> DataFrame:
     """Orders partly and fully rejected, and clean lines without a city."""
-    orders = _order_outcomes(stage).agg(
+    orders = _order_outcomes(stage, duplicates_are_lost).agg(
         F.count_if((F.col("lost_lines") > 0) & (F.col("clean_lines") > 0)).alias("partly"),
         F.count_if((F.col("lost_lines") > 0) & (F.col("clean_lines") == 0)).alias("fully"),
     )

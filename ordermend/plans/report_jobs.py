@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermend.operators import reports as R
 from ordermend.plans.cleanup_jobs import cleanup_result
+from ordermend.sources.store import TableStore
 from ordermend.execution import materialize
 
 REPORT_NAMES = ("valid_sales", "monthly_kpis", "category_sales", "product_ranking", "country_sales",
@@ -115,3 +116,18 @@ def approx_monthly_kpis(spark: SparkSession, data_dir: str, as_of: str | None =
 def approx_country_customers(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """Per-country exact revenue with approximate distinct customers and orders."""
     return R.approx_country_customers(R.valid_sales(_clean(spark, data_dir, as_of)))
+
+
+def store_reports(spark: SparkSession, data_dir: str, as_of: str | None = None,
+                  store: TableStore | None = None) -> DataFrame:
+    """Write the seven reports and the headline numbers as tables of one run, so that any
+    tool can read them; returns (table_name, rows) of the stored tables."""
+    store = store or TableStore(spark)
+    clean = materialize(_clean(spark, data_dir, as_of))
+    reports = publish_reports(clean, keep=True)
+    run_id = store.new_run()
+    for name, df in reports.items():
+        store.write(run_id, name, df)
+    store.write(run_id, "headline_metrics", R.headline_metrics(clean, reports))
+    store.commit(run_id, [*reports, "headline_metrics"])
+    return store.manifest(run_id)
