@@ -12,7 +12,8 @@ or repeating work. After the whole input has arrived the results equal the batch
 * Cleanup and monthly KPIs: each micro-batch is appended to the accumulated raw rows and only
   the orders it touches are recomputed. Copies of a row always share its order id and e-mail
   votes are per order, so recomputing those orders is exact; a later line can thereby supply
-  or withdraw an earlier line's recovered e-mail.
+  or withdraw an earlier line's recovered e-mail. Raw rows and outputs are bucketed by order,
+  so a micro-batch reads and rewrites only the buckets it touches.
 """
 
 from __future__ import annotations
@@ -146,41 +147,67 @@ def stream_loaded_quarantine(spark: SparkSession, state_dir: str) -> DataFrame:
 
 # ----------------------------------------------------------------------------- cleanup
 
+DEFAULT_OUTPUT_BUCKETS = 64
+
+
 def _affected(rows: DataFrame, orders: DataFrame) -> DataFrame:
     o = orders.select(F.col("order_id").alias("_a_order"))
     return rows.join(o, rows.order_id.eqNullSafe(o._a_order), "left_semi")
 
 
+def order_bucket(buckets: int) -> F.Column:
+    """The output bucket of a row: a hash of its order id (NULL order ids share one bucket)."""
+    return F.pmod(F.xxhash64("order_id"), F.lit(buckets)).cast("int")
+
+
 def start_stream_cleanup(raw_stream: DataFrame, master: ProductMaster, state_dir: str, as_of: str | None = None,
-                         trigger: dict | None = None) -> StreamingQuery:
+                         trigger: dict | None = None, buckets: int = DEFAULT_OUTPUT_BUCKETS) -> StreamingQuery:
     """Start the incremental cleanup; clean lines, rejects, change log and monthly KPIs are
-    republished after every micro-batch."""
+    republished after every micro-batch.
+
+    Accumulated raw rows and the three outputs are kept in ``buckets`` buckets by a hash of
+    the order id. A micro-batch reads the raw rows of the buckets its orders fall into,
+    recomputes those orders, and writes new versions of only those buckets.
+    """
     spark = raw_stream.sparkSession
     ledger = BatchLedger(spark, f"{state_dir}/results")
+    b_ddl = ", _b int"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if ledger.committed(batch_id):
             return
         attempt = ledger.new_attempt()
-        ledger.write("raw", batch_id, attempt, batch.select("src_row", *rules.EXPORT_COLUMNS))
-        new_raw = spark.read.schema(RAW_DDL).parquet(ledger.path("raw", batch_id, attempt))
-        everything = ledger.read_all("raw", RAW_DDL).unionByName(new_raw)
-        orders = new_raw.select("order_id").distinct()
-        rows = _affected(everything, orders)
-        stage = materialize(CL.build_stage(rows, master, as_of))
+        new_raw = batch.select("src_row", *rules.EXPORT_COLUMNS).withColumn("_b", order_bucket(buckets))
+        raw_counts = ledger.write_buckets("raw", batch_id, attempt, new_raw, "_b")
+        touched = sorted(raw_counts)
+        if not touched:
+            return
+        written = ledger.read_written("raw", batch_id, attempt, raw_counts, RAW_DDL + b_ddl)
+        history = ledger.read_buckets("raw", RAW_DDL + b_ddl, touched, latest=False).unionByName(written)
+        rows = _affected(history, written.select("order_id").distinct()).drop("_b")
+        stage = materialize(CL.build_stage(rows, master, as_of).withColumn("_b", order_bucket(buckets)))
         try:
-            touched = rows.select(F.col("src_row").alias("_t_row"))
-            outputs = {
-                "clean": (CL.clean_lines(stage), CLEAN_DDL),
+            recomputed = stage.select("src_row")
+            bucket_of = stage.select(F.col("src_row").alias("_s_row"), "_b")
+            fresh = {
+                "clean": (CL.clean_lines(stage).withColumn("_b", order_bucket(buckets)), CLEAN_DDL),
                 "rejects": (CL.route_rejects(stage), REJECTS_DDL),
                 "log": (CL.change_log(stage), LOG_DDL),
             }
-            for name, (fresh, ddl) in outputs.items():
-                kept = ledger.read_last(name, ddl).join(touched, F.col("src_row") == F.col("_t_row"), "left_anti")
-                ledger.write(name, batch_id, attempt, kept.unionByName(fresh))
-            clean_now = spark.read.schema(CLEAN_DDL).parquet(ledger.path("clean", batch_id, attempt))
+            counts = {"raw": raw_counts}
+            for name, (df, ddl) in fresh.items():
+                if "_b" not in df.columns:
+                    df = df.join(bucket_of, F.col("src_row") == F.col("_s_row")).drop("_s_row")
+                previous = ledger.read_buckets(name, ddl + b_ddl, touched)
+                kept = previous.join(recomputed, "src_row", "left_anti")
+                new_version = kept.unionByName(df.select(*kept.columns))
+                per_bucket = ledger.write_buckets(name, batch_id, attempt, new_version, "_b")
+                counts[name] = {b: per_bucket.get(b, 0) for b in touched}
+            untouched = ledger.read_buckets("clean", CLEAN_DDL + b_ddl).where(~F.col("_b").isin(*touched))
+            this_batch = ledger.read_written("clean", batch_id, attempt, counts["clean"], CLEAN_DDL + b_ddl)
+            clean_now = untouched.unionByName(this_batch).drop("_b")
             ledger.write("monthly", batch_id, attempt, R.monthly_kpis(R.valid_sales(clean_now)))
-            ledger.commit(batch_id, attempt, ["raw", "clean", "rejects", "log", "monthly"])
+            ledger.commit(batch_id, attempt, ["monthly"], buckets=counts)
         finally:
             release(stage)
 
@@ -190,5 +217,8 @@ def start_stream_cleanup(raw_stream: DataFrame, master: ProductMaster, state_dir
 
 
 def stream_cleanup_table(spark: SparkSession, state_dir: str, name: str) -> DataFrame:
-    ddl = {"clean": CLEAN_DDL, "rejects": REJECTS_DDL, "log": LOG_DDL, "monthly": MONTHLY_DDL}[name]
-    return BatchLedger(spark, f"{state_dir}/results").read_last(name, ddl)
+    ledger = BatchLedger(spark, f"{state_dir}/results")
+    if name == "monthly":
+        return ledger.read_last("monthly", MONTHLY_DDL)
+    ddl = {"clean": CLEAN_DDL, "rejects": REJECTS_DDL, "log": LOG_DDL}[name]
+    return ledger.read_buckets(name, ddl + ", _b int").drop("_b")

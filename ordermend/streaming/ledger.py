@@ -23,7 +23,7 @@ class BatchLedger:
 
     def _entries(self) -> DataFrame | None:
         try:
-            return self.spark.read.parquet(f"{self.root}/_batches")
+            return self.spark.read.option("mergeSchema", True).parquet(f"{self.root}/_batches")
         except AnalysisException:
             return None
 
@@ -40,9 +40,22 @@ class BatchLedger:
     def write(self, name: str, batch_id: int, attempt: str, df: DataFrame) -> None:
         df.write.mode("errorifexists").parquet(self.path(name, batch_id, attempt))
 
-    def commit(self, batch_id: int, attempt: str, tables: list[str], info: dict[str, int] | None = None) -> None:
-        rows = [(batch_id, attempt, t) for t in tables]
-        df = self.spark.createDataFrame(rows, "batch_id long, attempt string, table_name string")
+    def write_buckets(self, name: str, batch_id: int, attempt: str, df: DataFrame, bucket_col: str) -> dict[int, int]:
+        """Write ``df`` split by ``bucket_col`` (kept in the files too); return rows per bucket."""
+        counts = {r[bucket_col]: r["n"] for r in df.groupBy(bucket_col).agg(F.count(F.lit(1)).alias("n")).collect()}
+        df.withColumn("_bucket", F.col(bucket_col)).write.mode("errorifexists").partitionBy("_bucket").parquet(
+            self.path(name, batch_id, attempt))
+        return counts
+
+    def commit(self, batch_id: int, attempt: str, tables: list[str], info: dict[str, int] | None = None,
+               buckets: dict[str, dict[int, int]] | None = None) -> None:
+        """Record the batch as done. ``buckets`` lists, per bucketed table, the buckets this
+        batch wrote and their row counts (0 records that a bucket became empty)."""
+        rows = [(batch_id, attempt, t, None, None) for t in tables]
+        for t, per_bucket in (buckets or {}).items():
+            rows += [(batch_id, attempt, t, int(b), int(n)) for b, n in per_bucket.items()]
+        df = self.spark.createDataFrame(
+            rows, "batch_id long, attempt string, table_name string, bucket int, bucket_rows long")
         for k, v in (info or {}).items():
             df = df.withColumn(k, F.lit(v).cast("bigint"))
         df.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/_batches/batch={batch_id:012d}-{attempt}")
@@ -64,6 +77,40 @@ class BatchLedger:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def _bucket_paths(self, table: str, buckets: list[int] | None, latest: bool) -> list[str]:
+        e = self._entries()
+        if e is None:
+            return []
+        e = e.where((F.col("table_name") == F.lit(table)) & F.col("bucket").isNotNull())
+        if buckets is not None:
+            e = e.where(F.col("bucket").isin(*buckets))
+        rows = e.select("batch_id", "attempt", "bucket", "bucket_rows").collect()
+        if latest:
+            newest = {}
+            for r in rows:
+                if r["bucket"] not in newest or r["batch_id"] > newest[r["bucket"]]["batch_id"]:
+                    newest[r["bucket"]] = r
+            rows = list(newest.values())
+        return [f"{self.path(table, r['batch_id'], r['attempt'])}/_bucket={r['bucket']}" for r in rows
+                if r["bucket_rows"]]
+
+    def read_buckets(self, table: str, schema: str, buckets: list[int] | None = None,
+                     latest: bool = True) -> DataFrame:
+        """Rows of a bucketed table: the newest committed version of each bucket (or, with
+        ``latest=False``, every committed batch's rows), optionally only for ``buckets``."""
+        paths = self._bucket_paths(table, buckets, latest)
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def read_written(self, table: str, batch_id: int, attempt: str, counts: dict[int, int],
+                     schema: str) -> DataFrame:
+        """The buckets just written by a batch that is not committed yet."""
+        paths = [f"{self.path(table, batch_id, attempt)}/_bucket={b}" for b, n in sorted(counts.items()) if n]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
     def read_last(self, table: str, schema: str) -> DataFrame:
         """The output of ``table`` written by the latest committed batch."""
         r = self.last(table)
