@@ -164,3 +164,17 @@ def quality_by_month(stage: DataFrame, log: DataFrame) -> DataFrame:
     )
     return agg.select("month", "rows", "duplicates", "rejected", "changed_cells",
                       C.div_round("rejected", "rows", 2, factor=100, in_scale=0, precision=5).alias("rejected_pct"))
+
+
+def rejects_by_reason_month(stage: DataFrame) -> DataFrame:
+    """Rejected rows per order month (NULL when the time is unparseable) and reason, to see
+    when a feed started producing a kind of fault."""
+    return stage.where(F.col("reason").isNotNull()).groupBy(
+        C.month_start("ordered_at").alias("month"), "reason").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def quarantine_by_reason_file(quarantine: DataFrame) -> DataFrame:
+    """Quarantined records per delivered file and reason, with the first affected line, so a
+    bad file can be returned to its sender."""
+    return quarantine.groupBy("file_name", "reason").agg(
+        F.count(F.lit(1)).alias("records"), F.min("line_no").alias("first_line_no"))

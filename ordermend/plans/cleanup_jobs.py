@@ -235,3 +235,8 @@ def quality_by_month(spark: SparkSession, data_dir: str, as_of: str | None = Non
     """Rows, duplicates, rejects and changed cells per order month."""
     r = cleanup_result(spark, data_dir, as_of)
     return D.quality_by_month(r.stage, r.log)
+
+
+def rejects_by_reason_month(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
+    """Rejected rows per order month and reason."""
+    return D.rejects_by_reason_month(cleanup_result(spark, data_dir, as_of).stage)

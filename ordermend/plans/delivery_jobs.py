@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ordermend.operators import audit as A
 from ordermend.operators import cleanup as CL
+from ordermend.operators import diagnostics as D
 from ordermend.plans.cleanup_jobs import run_cleanup
 from ordermend.plans.runtime import read_master, read_table
 from ordermend.sources import export_files as X
@@ -68,3 +69,8 @@ def cleanup_export_files(spark: SparkSession, data_dir: str, as_of: str | None =
     quarantined = store.read(QUARANTINE_TABLE, load_run).agg(F.count(F.lit(1)).alias("value")).select(
         F.lit("quarantined records").alias("metric"), "value")
     return summary.unionByName(quarantined)
+
+
+def quarantine_by_reason_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined records per delivered file and reason."""
+    return D.quarantine_by_reason_file(_loaded(spark, data_dir).quarantine)

@@ -58,3 +58,13 @@ def test_delivered_tables_match_brute_force(spark, name):
     assert collections.Counter(tuple(r) for r in loaded.raw.collect()) == collections.Counter(raw_rows)
     assert collections.Counter(tuple(r) for r in loaded.quarantine.collect()) == collections.Counter(quarantine)
     assert loaded.raw.agg(F.min("src_row")).first()[0] == 1
+
+
+def test_quarantine_by_file_and_reason(spark):
+    text, rows = frame(spark)
+    from ordermend.operators.diagnostics import quarantine_by_reason_file
+    _, quarantine = parse_files(rows)
+    expected = collections.Counter((f, reason) for f, _, _, reason in quarantine)
+    got = {(r["file_name"], r["reason"]): r["records"] for r in
+           quarantine_by_reason_file(X.load_export_files(text).quarantine).collect()}
+    assert got == dict(expected)
