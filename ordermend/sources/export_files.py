@@ -23,6 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermend.execution import materialize
 from ordermend.functions import rules
 from ordermend.operators.ordering import number_in_order
 
@@ -149,7 +150,8 @@ def load_export_files(text: DataFrame, bucket_lines: int = DEFAULT_BUCKET_LINES,
     first line number.
     """
     lines = clean_lines(text)
-    records = parse_records(assemble_records(lines, bucket_lines))
+    # Parsed once and kept: the numbering, the raw rows and the quarantine all read it.
+    records = materialize(parse_records(assemble_records(lines, bucket_lines)))
     good = records.where(F.col("reason").isNull())
     numbered = number_in_order(
         good, ["file_name", "line_no"],
