@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ordermend.sources.export import read_export
 from ordermend.sources.master import ProductMaster, load_master
 
-# Settings a job relies on; applied only where the session leaves them unset.
+# Adaptive execution settings that build_session turns on.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",

@@ -10,8 +10,6 @@ RAW_EXPORT = T.StructType(
     + [T.StructField(c, T.StringType(), True) for c in rules.EXPORT_COLUMNS]
 )
 
-RAW_TEXT_ONLY = T.StructType([T.StructField(c, T.StringType(), True) for c in rules.EXPORT_COLUMNS])
-
 PRODUCT_MASTER = T.StructType([
     T.StructField("sku", T.StringType(), False),
     T.StructField("product_name", T.StringType(), False),
