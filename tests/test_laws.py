@@ -71,3 +71,16 @@ def test_partly_rejected_orders_balance(setup):
     _, _, r = setup
     orders = D.partially_rejected_orders(r.stage)
     assert orders.where(F.col("raw_lines") != F.col("clean_lines") + F.col("lost_lines")).count() == 0
+
+
+def test_results_do_not_depend_on_partitioning(spark):
+    folder = data_dir("sf0.001")
+    raw = spark.read.parquet(f"{folder}/sales_export.parquet")
+    master = spark.read.parquet(f"{folder}/product_master.parquet")
+    from ordermend.operators import cleanup as CL
+
+    def outputs(frame):
+        r = CL.cleanup(frame, master)
+        return sorted(r.clean.collect()), sorted(r.rejects.collect()), sorted(r.log.collect())
+
+    assert outputs(raw.repartition(7)) == outputs(raw.coalesce(1))
