@@ -84,13 +84,12 @@ class BatchLedger:
         e = e.where((F.col("table_name") == F.lit(table)) & F.col("bucket").isNotNull())
         if buckets is not None:
             e = e.where(F.col("bucket").isin(*buckets))
-        rows = e.select("batch_id", "attempt", "bucket", "bucket_rows").collect()
         if latest:
-            newest = {}
-            for r in rows:
-                if r["bucket"] not in newest or r["batch_id"] > newest[r["bucket"]]["batch_id"]:
-                    newest[r["bucket"]] = r
-            rows = list(newest.values())
+            # The newest version of each bucket, chosen by Spark: one row per bucket returns.
+            newest = e.groupBy("bucket").agg(
+                F.max_by(F.struct("batch_id", "attempt", "bucket_rows"), "batch_id").alias("v"))
+            e = newest.select("bucket", "v.batch_id", "v.attempt", "v.bucket_rows")
+        rows = e.select("batch_id", "attempt", "bucket", "bucket_rows").collect()
         return [f"{self.path(table, r['batch_id'], r['attempt'])}/_bucket={r['bucket']}" for r in rows
                 if r["bucket_rows"]]
 
