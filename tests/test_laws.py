@@ -84,3 +84,12 @@ def test_results_do_not_depend_on_partitioning(spark):
         return sorted(r.clean.collect()), sorted(r.rejects.collect()), sorted(r.log.collect())
 
     assert outputs(raw.repartition(7)) == outputs(raw.coalesce(1))
+
+
+def test_quality_by_month_adds_up(setup):
+    _, raw, r = setup
+    q = D.quality_by_month(r.stage, r.log).agg(
+        F.sum("rows").alias("rows"), F.sum("rejected").alias("rejected"), F.sum("changed_cells").alias("cells")).first()
+    assert q["rows"] == raw.count()
+    assert q["rejected"] == r.rejects.count()
+    assert q["cells"] == r.log.count()
