@@ -93,3 +93,15 @@ def test_quality_by_month_adds_up(setup):
     assert q["rows"] == raw.count()
     assert q["rejected"] == r.rejects.count()
     assert q["cells"] == r.log.count()
+
+
+def test_rejection_impact_matches_order_list(setup):
+    _, _, r = setup
+    impact = {x["metric"]: x["value"] for x in D.rejection_impact(r.stage, r.clean).collect()}
+    orders = D.partially_rejected_orders(r.stage)
+    assert impact["orders fully rejected"] == orders.where("fully_rejected").count()
+    assert impact["orders partly rejected"] == orders.where("not fully_rejected").count()
+    assert impact["clean rows without city"] == r.clean.where("city is null").count()
+    by_rule = D.changes_by_rule(r.log)
+    total = by_rule.where("column_name is null").first()["cells"]
+    assert by_rule.where("column_name is not null").agg(F.sum("cells")).first()[0] == total == r.log.count()
