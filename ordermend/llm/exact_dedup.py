@@ -13,7 +13,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermend.llm.common import SPACES, attach, shared_folder, stored
+from ordermend.execution import materialize as stored, shared_folder
+from ordermend.llm.common import SPACES, attach
 
 
 def text_digest(text: Column) -> Column:

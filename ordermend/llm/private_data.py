@@ -27,7 +27,8 @@ PATTERNS = {
 KINDS = (*PATTERNS, "context")
 CONTEXT = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+"
 
-OCTET = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
+# A part of an address, up to 255, with any number of leading zeros.
+OCTET = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})?"
 
 # A pattern needs this many different seeds behind it, and this confidence, to find others.
 LEAST_SEEDS = 5
