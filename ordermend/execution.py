@@ -2,22 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+import tempfile
+import uuid
 
+from pyspark.sql import DataFrame, SparkSession
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once for several consumers.
 
-    With a checkpoint folder configured on the cluster (``spark.checkpoint.dir``) the result
-    is written there and its lineage cut, so a lost executor costs nothing; otherwise it is
-    persisted to memory and local disk and recomputed from lineage if an executor is lost.
+def shared_folder(spark: SparkSession) -> str:
+    """A new path inside the session's checkpoint folder, which all executors can reach.
+
+    The folder is the one that ``spark.checkpoint.dir`` names. Where that is unset, as on a
+    single machine, a temporary folder becomes the session's checkpoint folder.
     """
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="checkpoint-"))
+    return f"{context.getCheckpointDir()}/{uuid.uuid4().hex}"
 
 
-def release(df: DataFrame) -> None:
-    if df.is_cached:
-        df.unpersist()
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once, as a Parquet table in the shared folder, and read it from there.
+
+    Consumers start from the files and read only the columns they need, a lost executor costs
+    only its running tasks, and no executor memory stays occupied. The files live as long as
+    the session's checkpoint folder.
+    """
+    path = shared_folder(df.sparkSession)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ordermend.functions import columns as C
 from ordermend.functions import rules
 from ordermend.operators.duplicates import DEFAULT_BUCKET_ROWS, number_copies
-from ordermend.sources.master import BROADCAST_ROW_LIMIT, ProductMaster, as_master
+from ordermend.sources.master import ProductMaster, as_master
 
 
 @dataclass(frozen=True)
@@ -32,8 +32,6 @@ def audit_prepare(raw: DataFrame, master: ProductMaster | DataFrame,
     m = as_master(master)
     lookup = m.df.where(F.col("sku") != F.lit("")).select(
         F.col("sku").alias("_m_sku"), F.col("product_name").alias("master_name"))
-    if m.rows <= BROADCAST_ROW_LIMIT:
-        lookup = F.broadcast(lookup)
     src = (
         raw.select("src_row", *rules.EXPORT_COLUMNS)
         .join(lookup, F.col("sku") == F.col("_m_sku"), "left")

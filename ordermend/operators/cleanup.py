@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermend import schemas
+from ordermend.execution import materialize
 from ordermend.functions import columns as C
 from ordermend.functions import rules
 from ordermend.operators.duplicates import DEFAULT_BUCKET_ROWS, number_copies
@@ -196,11 +197,13 @@ class ContractViolation(RuntimeError):
     """Clean lines or rejects break the output contract; nothing may be written."""
 
 
-def assert_clean_contract(clean: DataFrame, rejects: DataFrame, master: ProductMaster | DataFrame) -> None:
-    bad = [(r["constraint"], r["violations"]) for r in validate_clean_contract(clean, rejects, master).collect()
-           if r["violations"]]
+def assert_clean_contract(clean: DataFrame, rejects: DataFrame, master: ProductMaster | DataFrame) -> DataFrame:
+    """The result of ``validate_clean_contract``, or ContractViolation if a count isn't 0."""
+    checks = materialize(validate_clean_contract(clean, rejects, master))
+    bad = [(r["constraint"], r["violations"]) for r in checks.where("violations > 0").collect()]
     if bad:
         raise ContractViolation("output contract violated: " + ", ".join(f"{c}={v}" for c, v in bad))
+    return checks
 
 
 def cleanup_summary(raw_rows: DataFrame, clean: DataFrame, rejects: DataFrame, log: DataFrame) -> DataFrame:

@@ -16,15 +16,13 @@ from ordermend.functions import columns as C
 from ordermend.functions import rules
 from ordermend.operators.cleanup import LOGGED_COLUMNS
 from ordermend.operators.verify import inconsistent_orders, raw_line_total, repeated_clean_groups
-from ordermend.sources.master import BROADCAST_ROW_LIMIT, ProductMaster, as_master
+from ordermend.sources.master import ProductMaster, as_master
 
 
 def unknown_skus(raw: DataFrame, master: ProductMaster | DataFrame) -> DataFrame:
     """Raw sku values (byte-exact, NULL is one value) that match no master sku, with counts."""
     m = as_master(master)
     known = m.df.where(F.col("sku") != F.lit("")).select(F.col("sku").alias("_m_sku"))
-    if m.rows <= BROADCAST_ROW_LIMIT:
-        known = F.broadcast(known)
     unmatched = raw.join(known, F.col("sku") == F.col("_m_sku"), "left").where(F.col("_m_sku").isNull())
     return unmatched.groupBy("sku").agg(
         F.count(F.lit(1)).alias("rows"),

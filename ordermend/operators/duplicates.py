@@ -30,52 +30,32 @@ def number_copies(df: DataFrame, keys: Sequence[str] = rules.EXPORT_COLUMNS,
     ``order_col`` must be unique and not NULL. Ranks are exact for any group size:
 
     1. rows are split into buckets of ``bucket_rows`` consecutive ``order_col`` values, and
-       ranked within (keys, bucket) - a task never holds more than ``bucket_rows`` rows of a
-       group;
-    2. a narrow aggregate over a hash of the keys finds groups present in several buckets
-       (a hash collision only adds work, never changes a result); it reads the ranked rows,
-       so the input is shuffled and computed only once, by (hash, bucket);
-    3. for those groups only, bucket sizes are summed into offsets and added to the ranks.
-       The offsets table is empty for typical data, so adaptive execution drops the join.
+       ranked within (keys, bucket), so a task never holds more than ``bucket_rows`` rows of a
+       group. This is the only time that whole rows move;
+    2. a second, narrow read counts the rows of each (keys, bucket) and adds up the counts of
+       a group's earlier buckets. Only groups that span buckets have such an offset, so the
+       table of offsets is empty for typical data;
+    3. the offsets are added to the ranks in a join on the columns that the rows already lie
+       by.
+
+    Keys are compared by two independent 64-bit hashes.
     """
-    keys = list(keys)
-    bucket, key_hash = "_copy_bucket", "_copy_hash"
-    # Rows move once, by (hash of the keys, bucket). The window, the aggregates and the final
-    # join below all accept that partitioning, so nothing else of the input is shuffled;
-    # exact key equality is checked inside each (hash, bucket) partition.
+    group, bucket = ["_copy_h1", "_copy_h2"], "_copy_bucket"
     keyed = df.withColumns({
-        key_hash: F.xxhash64(*keys),
+        "_copy_h1": F.xxhash64(*keys), "_copy_h2": F.xxhash64(F.lit(1), *keys),
         bucket: F.call_function("div", F.col(order_col), F.lit(bucket_rows)),
-    }).repartition(key_hash, bucket)
+    })
     ranked = keyed.withColumn(
-        "_copy_local",
-        F.row_number().over(Window.partitionBy(key_hash, bucket, *keys).orderBy(order_col)),
-    )
-    spanning = (
-        ranked.groupBy(key_hash)
-        .agg(F.min(bucket).alias("_lo"), F.max(bucket).alias("_hi"))
-        .where(F.col("_lo") < F.col("_hi"))
-        .select(key_hash)
-    )
-    spread = ranked.join(spanning, key_hash, "left_semi")
-    sizes = spread.groupBy(key_hash, bucket, *keys).agg(F.max("_copy_local").alias("_n"))
-    earlier = Window.partitionBy(key_hash, *keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    other = [f"_copy_k{i}" for i in range(len(keys))]
+        "_copy_local", F.row_number().over(Window.partitionBy(*group, bucket).orderBy(order_col)))
+    earlier = Window.partitionBy(*group).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
-        sizes.withColumn("_copy_offset", F.sum("_n").over(earlier))
-        .where(F.col("_copy_offset").isNotNull())
-        .select(F.col(key_hash).alias("_copy_ohash"), F.col(bucket).alias("_copy_obucket"),
-                *[F.col(k).alias(o) for k, o in zip(keys, other)], "_copy_offset")
-    )
-    # Struct equality treats NULL fields as equal; written as a negated inequality it stays a
-    # filter inside the (hash, bucket) join instead of becoming join keys.
-    same_key = ~(F.struct(*keys) != F.struct(*[F.col(o).alias(k) for k, o in zip(keys, other)]))
-    cond = (F.col(key_hash) == F.col("_copy_ohash")) & (F.col(bucket) == F.col("_copy_obucket")) & same_key
-    joined = ranked.join(offsets, cond, "left")
-    return (
-        joined.withColumn(out, (F.col("_copy_local") + F.coalesce(F.col("_copy_offset"), F.lit(0))).cast("int"))
-        .drop(key_hash, bucket, "_copy_local", "_copy_offset", "_copy_ohash", "_copy_obucket", *other)
+        keyed.groupBy(*group, bucket).agg(F.count(F.lit(1)).alias("_n"))
+        .withColumn("_copy_offset", F.sum("_n").over(earlier))
+        .where(F.col("_copy_offset").isNotNull()).drop("_n")
     )
+    return ranked.join(offsets, [*group, bucket], "left").withColumn(
+        out, (F.col("_copy_local") + F.coalesce(F.col("_copy_offset"), F.lit(0))).cast("int")
+    ).drop(*group, bucket, "_copy_local", "_copy_offset")
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str]) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermend.functions import columns as C
-from ordermend.sources.master import BROADCAST_ROW_LIMIT, ProductMaster, as_master
+from ordermend.sources.master import ProductMaster, as_master
 
 
 def parse_order_dates(df: DataFrame, src: str = "order_date", out: str = "ordered_at") -> DataFrame:
@@ -40,8 +40,8 @@ def standardize_line_fields(df: DataFrame) -> DataFrame:
 def enrich_from_master(df: DataFrame, master: ProductMaster | DataFrame) -> DataFrame:
     """Add ``sku_known``, ``master_name`` and ``master_category`` by exact, untrimmed sku.
 
-    The master is broadcast to every task when its measured size allows, so the big side is
-    never shuffled for this lookup. NULL and empty skus match nothing.
+    A master below the session's broadcast threshold in bytes is sent to every task, so the big
+    side isn't shuffled for this lookup. NULL and empty skus match nothing.
     """
     m = as_master(master)
     lookup = m.df.where(F.col("sku") != F.lit("")).select(
@@ -49,43 +49,32 @@ def enrich_from_master(df: DataFrame, master: ProductMaster | DataFrame) -> Data
         F.col("product_name").alias("master_name"),
         F.col("category").alias("master_category"),
     )
-    if m.rows <= BROADCAST_ROW_LIMIT:
-        lookup = F.broadcast(lookup)
     joined = df.join(lookup, F.col("sku") == F.col("_m_sku"), "left")
     return joined.withColumn("sku_known", F.col("_m_sku").isNotNull()).drop("_m_sku")
 
 
 def recover_order_email(df: DataFrame, order_col: str = "order_id", email_col: str = "email_n",
-                        out: str = "email_final", flag: str = "email_recovered") -> DataFrame:
+                        out: str = "email_final", flag: str = "email_recovered",
+                        row_col: str = "src_row") -> DataFrame:
     """Fill a missing e-mail from its order when the order's other lines agree on one address.
 
     Votes come from every row of the order (copies and later-rejected rows included); blank
     lines do not vote; rows without an order id never recover; an existing e-mail is never
     replaced.
 
-    Only the few rows that lack an e-mail need a vote, so the big table is not shuffled by
-    order: the orders that need a vote are collected first, the votes are gathered for those
-    orders alone through a semi join (broadcast at run time when small), and the filled rows
-    are put back beside the untouched ones.
+    A narrow read of two columns gathers the votes of the orders that have a line without an
+    e-mail. This table is small as a rule and is then sent to the rows; otherwise the rows are
+    spread by their own number where they need no vote, so that none pile up in one task.
     """
     order, email = F.col(order_col), F.col(email_col)
-    needs = order.isNotNull() & email.isNull()
-    missing = df.where(needs)
-    wanted = missing.select(order_col).distinct()
     votes = (
-        df.where(order.isNotNull() & email.isNotNull())
-        .select(order_col, email_col)
-        .join(wanted, order_col, "left_semi")
-        .groupBy(order_col)
-        .agg(F.min(email_col).alias("_lo"), F.max(email_col).alias("_hi"))
-        .where(F.col("_lo") == F.col("_hi"))
-        .select(F.col(order_col).alias("_vote_order"), F.col("_lo").alias("_vote_email"))
+        df.where(order.isNotNull()).groupBy(order_col)
+        .agg(F.min(email_col).alias("_lo"), F.max(email_col).alias("_hi"), F.count_if(email.isNull()).alias("_missing"))
+        .where((F.col("_missing") > 0) & (F.col("_lo") == F.col("_hi")))
+        .select(F.concat(F.lit("o"), order).alias("_vote_key"), F.col("_lo").alias("_vote_email"))
     )
-    filled = (
-        missing.join(votes, order == F.col("_vote_order"), "left")
-        .withColumn(out, F.col("_vote_email"))
-        .withColumn(flag, F.col("_vote_email").isNotNull())
-        .drop("_vote_order", "_vote_email")
-    )
-    kept = df.where(~needs).withColumn(out, email).withColumn(flag, F.lit(False))
-    return kept.unionByName(filled)
+    key = F.when(order.isNotNull() & email.isNull(), F.concat(F.lit("o"), order)).otherwise(F.col(row_col).cast("string"))
+    joined = df.withColumn("_key", key).join(votes, F.col("_key") == F.col("_vote_key"), "left")
+    return joined.withColumns({
+        out: F.coalesce(email, F.col("_vote_email")), flag: F.col("_vote_email").isNotNull(),
+    }).drop("_key", "_vote_key", "_vote_email")

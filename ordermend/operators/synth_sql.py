@@ -19,7 +19,7 @@ j as (
   from f join part p on p.p_partkey = f.l_partkey
 )
 select l_orderkey + 1 as order_no, l_orderkey * 32 + rk as line_no,
-  'SKU-' || lpad(cast(p_partkey + 1 as varchar), 6, '0') as sku,
+  printf('SKU-%06d', p_partkey + 1) as sku,
   p_brand || ' ' || p_name as product_name, p_type as category,
   cast(trunc(l_quantity) as integer) as quantity,
   cast(p_retailprice as decimal(10,2)) as list_price,

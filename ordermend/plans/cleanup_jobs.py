@@ -17,7 +17,7 @@ from ordermend.operators import diagnostics as D
 from ordermend.operators import duplicates as DU
 from ordermend.operators import standardize as N
 from ordermend.operators.verify import verification_report
-from ordermend.execution import release
+from ordermend.execution import materialize
 from ordermend.plans.runtime import read_master, read_raw
 from ordermend.sources.export import export_counts as count_export
 from ordermend.sources.master import ProductMaster
@@ -65,8 +65,9 @@ def recover_order_email(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleanup_result(spark: SparkSession, data_dir: str, as_of: str | None = None,
                    master: ProductMaster | None = None) -> CL.CleanupResult:
-    """The lazily planned cleanup of the export in ``data_dir``."""
-    return CL.cleanup(read_raw(spark, data_dir), master or read_master(spark, data_dir), as_of)
+    """The cleanup of the export in ``data_dir``, computed once for everything that reads it."""
+    stage = materialize(CL.build_stage(read_raw(spark, data_dir), master or read_master(spark, data_dir), as_of))
+    return CL.CleanupResult(stage, CL.clean_lines(stage), CL.route_rejects(stage), CL.change_log(stage))
 
 
 def route_rejects(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
@@ -75,10 +76,11 @@ def route_rejects(spark: SparkSession, data_dir: str, as_of: str | None = None)
 
 
 def validate_clean_contract(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
-    """(constraint, violations) of the cleanup outputs against the table contract."""
+    """(constraint, violations) of the cleanup outputs against the table contract; any violation
+    fails the job."""
     master = read_master(spark, data_dir)
     r = cleanup_result(spark, data_dir, as_of, master)
-    return CL.validate_clean_contract(r.clean, r.rejects, master)
+    return CL.assert_clean_contract(r.clean, r.rejects, master)
 
 
 @dataclass(frozen=True)
@@ -105,17 +107,14 @@ def run_cleanup(raw: DataFrame, master: ProductMaster, as_of: str | None = None,
     """
     spark = raw.sparkSession
     store = store or TableStore(spark)
-    stage = CL.build_stage(raw, master, as_of).persist()
-    try:
-        clean, rejects, log = CL.clean_lines(stage), CL.route_rejects(stage), CL.change_log(stage)
-        CL.assert_clean_contract(clean, rejects, master)
-        run_id = store.new_run()
-        store.write(run_id, "sales_lines", clean)
-        store.write(run_id, "rejects", rejects)
-        store.write(run_id, "change_log", log)
-        counts = store.commit(run_id, CLEANUP_TABLES)
-    finally:
-        release(stage)
+    stage = materialize(CL.build_stage(raw, master, as_of))
+    clean, rejects, log = CL.clean_lines(stage), CL.route_rejects(stage), CL.change_log(stage)
+    CL.assert_clean_contract(clean, rejects, master)
+    run_id = store.new_run()
+    store.write(run_id, "sales_lines", clean)
+    store.write(run_id, "rejects", rejects)
+    store.write(run_id, "change_log", log)
+    counts = store.commit(run_id, CLEANUP_TABLES)
     return CleanupRun(store, run_id, raw, master, counts)
 
 

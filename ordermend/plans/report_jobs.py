@@ -38,7 +38,7 @@ def publish_reports(clean: DataFrame, keep: bool = False) -> dict[str, DataFrame
     valid = R.valid_sales(clean)
     summary = R.customer_summary(valid)
     if keep:
-        summary = summary.persist()
+        summary = materialize(summary)
     reports = {
         "valid_sales": valid,
         "monthly_kpis": R.monthly_kpis(valid),
@@ -49,7 +49,7 @@ def publish_reports(clean: DataFrame, keep: bool = False) -> dict[str, DataFrame
         "customer_segments": R.customer_segments(summary),
     }
     if keep:
-        reports = {n: (df if n in ("valid_sales", "customer_summary") else df.persist()) for n, df in reports.items()}
+        reports = {n: (df if n in ("valid_sales", "customer_summary") else materialize(df)) for n, df in reports.items()}
     for name, df in reports.items():
         publish(df, name)
     return reports

@@ -50,13 +50,20 @@ def shuffle_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.shuffle_rows(inject_duplicates(spark, data_dir)).select("line_no", "copy", "src_row")
 
 
+def _sources(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame, int]:
+    lineitem, orders, part = (read_table(spark, data_dir, n) for n in ("lineitem", "orders", "part"))
+    return lineitem, orders, part, max(1, read_table(spark, data_dir, "customer").count())
+
+
 def inject_faults(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The synthesized export: twelve corrupted text columns per shuffled line."""
-    return synthesize_export(spark, data_dir)
+    """Every priced line once, in its own order, as twelve text columns of which some are corrupted."""
+    lineitem, orders, part, customers = _sources(spark, data_dir)
+    lines = G.priced_orders(lineitem, orders, customers, part).withColumn("src_row", F.col("line_no"))
+    people = G.gen_customers(spark.range(1, customers + 1).toDF("customer_id"))
+    return G.inject_faults(G.render_lines(lines, people))
 
 
 def synthesize_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A messy export of ``src_row`` plus twelve text columns built from the four tables."""
-    lineitem, orders, customer, part = (read_table(spark, data_dir, n) for n in ("lineitem", "orders", "customer",
-                                                                               "part"))
-    return G.synthesize_export(lineitem, orders, customer, part)
+    """A messy export with repeats, in shuffled order, of ``src_row`` plus twelve text columns."""
+    lineitem, orders, part, customers = _sources(spark, data_dir)
+    return G.synthesize_export(lineitem, orders, part, customers)

@@ -35,9 +35,12 @@ REASON_BAD_QUOTING = "bad quoting"
 REASON_FIELD_COUNT = "wrong number of fields"
 
 # One field: quoted (doubled quotes inside) or unquoted (not starting with a quote, no comma).
-_FIELD = r'(?:"(?:[^"]|"")*"|(?!")[^,]*)'
-_RECORD_SHAPE = r"\A" + _FIELD + r"(?:," + _FIELD + r")*\z"
-_FIELD_TOKENS = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# Possessive repeats keep the stack flat however long a field or a record is.
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+_FIELD = rf'(?:{_QUOTED}|(?!")[^,]*+)'
+_RECORD_SHAPE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+# Each field with the comma before it; the record's first field gets one for this.
+_FIELD_TOKENS = rf",({_QUOTED}|[^,]*+)"
 
 
 def line_bucket(line_no: str | Column = "line_no", bucket_lines: int = DEFAULT_BUCKET_LINES) -> Column:
@@ -63,7 +66,7 @@ def clean_lines(text: DataFrame) -> DataFrame:
 def assemble_records(lines: DataFrame, bucket_lines: int = DEFAULT_BUCKET_LINES) -> DataFrame:
     """(file_name, line_no, record): data lines joined into records; ``line_no`` is the
     record's first line. Input is the output of ``clean_lines``."""
-    data = lines.where(~F.col("is_blank") & ~F.col("is_header")).select(
+    data = lines.where((F.col("text") != "") & ~F.col("is_header")).select(
         "file_name", "line_no", "text",
         ((F.length("text") - F.length(F.replace(F.col("text"), F.lit('"'), F.lit("")))) % 2 == 1).alias("odd"),
         line_bucket("line_no", bucket_lines).alias("_bucket"),
@@ -122,7 +125,7 @@ def _unquote(token: Column) -> Column:
 def parse_records(records: DataFrame) -> DataFrame:
     """Split records into fields: adds ``fields`` (array of text or NULL) and ``reason``
     (NULL for a good twelve-field record)."""
-    tokens = F.regexp_extract_all(F.col("record"), F.lit(_FIELD_TOKENS), 1)
+    tokens = F.regexp_extract_all(F.concat(F.lit(","), F.col("record")), F.lit(_FIELD_TOKENS), 1)
     well_formed = F.col("record").rlike(_RECORD_SHAPE)
     parsed = records.withColumn("_ok", well_formed).withColumn("_tokens", tokens)
     reason = (F.when(~F.col("_ok"), F.lit(REASON_BAD_QUOTING))

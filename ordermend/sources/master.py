@@ -7,9 +7,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Products above this count are joined without a broadcast hint and left to the planner.
-BROADCAST_ROW_LIMIT = 2_000_000
-
 
 class MasterValidationError(ValueError):
     """The product master breaks its contract; no job may use it."""
@@ -22,10 +19,6 @@ class ProductMaster:
     df: DataFrame
     rows: int
 
-    def for_join(self) -> DataFrame:
-        """The master for a lookup join: broadcast only when its measured size allows."""
-        return F.broadcast(self.df) if self.rows <= BROADCAST_ROW_LIMIT else self.df
-
 
 def validate_master(df: DataFrame) -> ProductMaster:
     """Check that no column is NULL and no sku repeats (byte-exact), in one job.

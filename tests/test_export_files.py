@@ -68,3 +68,15 @@ def test_quarantine_by_file_and_reason(spark):
     got = {(r["file_name"], r["reason"]): r["records"] for r in
            quarantine_by_reason_file(X.load_export_files(text).quarantine).collect()}
     assert got == dict(expected)
+
+
+def test_long_and_empty_leading_fields(spark):
+    """Made-up extremes: an empty first field, very long fields and records, a lone byte-order mark."""
+    rest = ",2024-03-05 10:00:00,paid,a@example.com,Ann,Poland,Warsaw,SKU-1,Lamp,Home,2,10.00"
+    quoted = '"' + 'x""' * 50_000 + '"'
+    rows = list(enumerate(["﻿", HEADER, rest, quoted + rest, "," * 20_000, '"' + "y," * 50_000 + '"' + rest], 1))
+    rows = [("files/long.csv", n, line) for n, line in rows]
+    loaded = X.load_export_files(spark.createDataFrame(rows, "file_name string, line_no long, line string"))
+    got = {r["src_row"]: r["order_id"] for r in loaded.raw.collect()}
+    assert got == {1: "", 2: 'x"' * 50_000, 3: "y," * 50_000}
+    assert [(r["line_no"], r["reason"]) for r in loaded.quarantine.collect()] == [(5, "wrong number of fields")]

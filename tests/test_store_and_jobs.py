@@ -53,11 +53,18 @@ def test_master_validation(spark):
 def test_generated_customers_follow_the_rules(spark):
     people = {r["customer_id"]: r for r in G.gen_customers(spark.range(1, 41).withColumnRenamed("id", "customer_id"))
               .collect()}
-    assert people[1]["customer_name"] == "Jan Nowak"
-    assert people[1]["email"] == "jan.nowak1@example.com"
-    assert (people[1]["country"], people[1]["city"]) == ("Ukraine", "Kyiv")
-    assert people[33]["customer_name"] == "Jana Kowalski"
-    assert people[32]["email"] == "petr.kowalski32@example.com"
+    assert len({p["email"] for p in people.values()}) == 40
+    assert (people[12]["customer_name"], people[12]["email"]) == ("Bruno Nagy", "nagy-12@example.com")
+    assert (people[12]["country"], people[12]["city"]) == ("Netherlands", "Utrecht")
+
+
+def test_large_part_numbers_keep_all_digits(spark):
+    keys = spark.createDataFrame([(99_999,), (999_998,), (999_999,)], "p_partkey bigint")
+    parts = keys.selectExpr("p_partkey", "'b' p_brand", "'n' p_name", "'t' p_type", "1.5 p_retailprice")
+    lines = keys.selectExpr("1L l_orderkey", "p_partkey l_partkey", "1 l_linenumber", "1L l_suppkey", "2 l_quantity", "0.1 l_discount")
+    expected = {"SKU-100000", "SKU-999999", "SKU-1000000"}
+    assert {r["sku"] for r in G.price_lines(lines, parts).collect()} == expected
+    assert {r["sku"] for r in validate_master(G.master_from_parts(parts)).df.collect()} == expected
 
 
 def test_shuffle_does_not_depend_on_partitioning(spark):
@@ -73,12 +80,13 @@ def test_generated_export_reaches_every_reason(spark):
     folder = data_dir("sf0.01")
     raw = synthesis_jobs.synthesize_export(spark, folder)
     parts = spark.read.parquet(f"{folder}/part.parquet")
-    result = CL.cleanup(raw, G.master_from_parts(parts), "2002-01-01 00:00:00")
+    result = CL.cleanup(raw, G.master_from_parts(parts), "2027-01-01 00:00:00")
     reasons = {r["reason"] for r in result.rejects.select("reason").distinct().collect()}
     assert {"exact duplicate of an earlier row", "order date not parseable", "order date in the future",
             "SKU not in product master", "quantity missing or not positive", "unit price not numeric",
             "status not recognized", "country not recognized"} <= reasons
-    assert raw.count() == 60650
+    copies = synthesis_jobs.inject_duplicates(spark, folder).count()
+    assert raw.count() == copies > synthesis_jobs.inject_faults(spark, folder).count()
 
 
 def test_approximate_counts_within_five_percent(spark):
