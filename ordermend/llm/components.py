@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermend.llm.common import stored
+from ordermend.execution import materialize as stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:

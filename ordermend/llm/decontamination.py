@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermend.llm.common import stored
+from ordermend.execution import materialize as stored
 
 # 1: the word counts, 0: it is ignored. All masks have one length.
 MASKS = ("1101101", "1011011")

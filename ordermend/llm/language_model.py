@@ -24,7 +24,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ordermend.llm.common import LOWER_ASCII, id_and_text, stored, text_slices
+from ordermend.execution import materialize as stored
+from ordermend.llm.common import LOWER_ASCII, id_and_text, text_slices
 from ordermend.llm.words import hash_words
 
 DEPTH = 5

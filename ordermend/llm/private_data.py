@@ -15,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermend.llm.common import attach, stored
+from ordermend.execution import materialize as stored
+from ordermend.llm.common import attach
 
 # A match may begin where a run of its characters begins, or where the last match ended.
 PATTERNS = {

@@ -7,9 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermend.execution import shared_folder
 from ordermend.llm import (bpe, decontamination, exact_dedup, language_model, near_dedup, private_data, quality, secrets,
                            sharding, warc)
-from ordermend.llm.common import id_remainder, shared_folder, table_path
+from ordermend.llm.common import id_remainder, table_path
 
 GOOD_SCORE = 0.3
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermend.llm.common import stored
+from ordermend.execution import materialize as stored
 
 # Rows that one task numbers at a time within a shard.
 BLOCK_ROWS = 100_000

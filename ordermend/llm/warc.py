@@ -20,7 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermend.llm.common import attach, stored
+from ordermend.execution import materialize as stored
+from ordermend.llm.common import attach
 
 MAGIC = "WARC/1.1\r\n"
 END = "\r\n\r\n"

@@ -8,8 +8,8 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from ordermend.execution import shared_folder
 from ordermend.llm import decontamination, exact_dedup, language_model, near_dedup, sharding, warc
-from ordermend.llm.common import shared_folder
 
 WORDS = [a + b for a in ("lo", "ma", "ti", "ren", "sa", "ku") for b in ("n", "ve", "ra", "st", "mi", "do")]
 
