@@ -43,7 +43,7 @@ def test_random_strings_are_found_and_words_are_not():
     alphabet = secrets.UPPER + secrets.LOWER + secrets.DIGITS
     found = sum(bool(secrets.find_secrets("see " + "".join(draw.choices(alphabet, k=48)))) for _ in range(200))
     assert found >= 190
-    for text in ("counterrevolutionaries-and-others2024", "g1" * 30, "0123456789abcdefghijABCDEFGHIJ", "1" * 60):
+    for text in ("counterrevolutionaries-and-others2024", "g1" * 30, "0123456789abcdefghijABCDEFGHIJ", "one" * 20):
         assert not secrets.find_secrets(text)
 
 
