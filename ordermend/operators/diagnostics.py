@@ -176,3 +176,44 @@ def quarantine_by_reason_file(quarantine: DataFrame) -> DataFrame:
     bad file can be returned to its sender."""
     return quarantine.groupBy("file_name", "reason").agg(
         F.count(F.lit(1)).alias("records"), F.min("line_no").alias("first_line_no"))
+
+
+def implausible_quantities(valid: DataFrame, factor: int = 100) -> DataFrame:
+    """Valid lines with more than ``factor`` times the typical quantity of their product, and the
+    share of their month's revenue that each makes up. Typical is the median, the lower of two
+    middle values."""
+    median = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY quantity)").cast("int")
+    typical = valid.groupBy("sku").agg(median.alias("typical_quantity"))
+    month = C.month_start("ordered_at").alias("month")
+    revenue = valid.groupBy(month).agg(F.sum("line_total").alias("_revenue"))
+    large = valid.join(typical, "sku").where(F.col("quantity") > F.col("typical_quantity").cast("bigint") * factor)
+    return large.withColumn("month", month).join(revenue, "month").select(
+        "src_row", "order_id", "sku", "quantity", "typical_quantity", "line_total",
+        C.div_round("line_total", "_revenue", 2, factor=100, precision=5).alias("month_share_pct"))
+
+
+def revenue_bridge(stage: DataFrame) -> DataFrame:
+    """Rows and value of the raw export, split into reported revenue, cancelled lines and each
+    reason for rejection. A row without a readable quantity or price has no value."""
+    value = F.col("qty_n") * F.col("price_n")
+    kept = F.when(F.col("status_n") == "cancelled", "cancelled").otherwise("reported revenue")
+    steps = stage.groupBy(F.coalesce("reason", kept).alias("step")).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(value.isNull()).alias("unvalued_rows"),
+        F.coalesce(F.sum(value), F.lit(0)).cast("decimal(38,2)").alias("amount"))
+    total = steps.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast(steps.schema[c].dataType).alias(c) for c in ("rows", "unvalued_rows", "amount")])
+    return steps.union(total.select(F.lit("raw export"), "rows", "unvalued_rows", "amount"))
+
+
+def profile_text_formats(raw: DataFrame) -> DataFrame:
+    """The formats of each text column with row counts and the first row as an example.
+
+    A format is the text with each digit written as 9, each run of A-Z as A and each run of a-z
+    as a. NULL is a format of its own.
+    """
+    cells = raw.select("src_row", C.unpivot_rows([(c, F.col(c)) for c in rules.EXPORT_COLUMNS], ["column_name", "text"]))
+    shape = F.col("text")
+    for pattern, sign in (("[0-9]", "9"), ("[A-Z]+", "A"), ("[a-z]+", "a")):
+        shape = F.regexp_replace(shape, pattern, sign)
+    return cells.groupBy("column_name", shape.alias("format")).agg(
+        F.count(F.lit(1)).alias("rows"), F.min(F.struct("src_row", "text")).alias("_first")
+    ).select("column_name", "format", "rows", F.col("_first.src_row").alias("first_src_row"), F.col("_first.text").alias("example"))

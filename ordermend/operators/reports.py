@@ -117,6 +117,30 @@ def customer_segments(summary: DataFrame) -> DataFrame:
     )
 
 
+def customer_retention(valid: DataFrame) -> DataFrame:
+    """Per month of first purchase (``cohort``) and calendar months since then: customers with a
+    valid line, their revenue, and their share of the cohort. Months without a line are absent."""
+    months = valid.groupBy("customer_email", C.month_start("ordered_at").alias("month")).agg(F.sum("line_total").alias("revenue"))
+    first = F.min("month").over(Window.partitionBy("customer_email"))
+    r = months.withColumn("cohort", first).groupBy(
+        "cohort", F.months_between("month", "cohort").cast("int").alias("months_since")
+    ).agg(F.count(F.lit(1)).alias("customers"), F.sum("revenue").cast("decimal(22,2)").alias("revenue"))
+    everyone = F.max(F.when(F.col("months_since") == 0, F.col("customers"))).over(Window.partitionBy("cohort"))
+    return r.select("cohort", "months_since", "customers", "revenue",
+                    C.div_round("customers", everyone, 2, factor=100, in_scale=0, precision=5).alias("retention_pct"))
+
+
+def monthly_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Revenue, orders and customers of each month in two monthly KPI tables, 0 where a month is absent."""
+    def figures(monthly: DataFrame, suffix: str) -> DataFrame:
+        return monthly.select("month", *[F.col(c).alias(f"{c}_{suffix}") for c in ("revenue", "orders", "customers")])
+
+    both = figures(before, "before").join(figures(after, "after"), "month", "full").na.fill(0)
+    change = (F.col("revenue_after") - F.col("revenue_before")).cast("decimal(22,2)")
+    return both.select("month", "revenue_before", "revenue_after", change.alias("revenue_change"),
+                       "orders_before", "orders_after", "customers_before", "customers_after")
+
+
 def approx_monthly_kpis(valid: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Monthly exact revenue with HyperLogLog++ estimates of distinct orders and customers.
 

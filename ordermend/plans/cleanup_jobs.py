@@ -16,6 +16,7 @@ from ordermend.operators import cleanup as CL
 from ordermend.operators import diagnostics as D
 from ordermend.operators import duplicates as DU
 from ordermend.operators import standardize as N
+from ordermend.operators.reports import valid_sales
 from ordermend.operators.verify import verification_report
 from ordermend.execution import materialize
 from ordermend.plans.runtime import read_master, read_raw
@@ -103,7 +104,8 @@ def run_cleanup(raw: DataFrame, master: ProductMaster, as_of: str | None = None,
 
     The stage is computed once and shared by the three writes. One ``as_of`` holds for the
     whole run. Nothing is written when the contract check fails, and the raw input is only
-    read. The tables become visible together when the run is committed.
+    read. The tables become visible together when the run is committed, and their names then
+    lead to this run alone.
     """
     spark = raw.sparkSession
     store = store or TableStore(spark)
@@ -115,6 +117,7 @@ def run_cleanup(raw: DataFrame, master: ProductMaster, as_of: str | None = None,
     store.write(run_id, "rejects", rejects)
     store.write(run_id, "change_log", log)
     counts = store.commit(run_id, CLEANUP_TABLES)
+    store.publish(run_id, CLEANUP_TABLES)
     return CleanupRun(store, run_id, raw, master, counts)
 
 
@@ -239,3 +242,18 @@ def quality_by_month(spark: SparkSession, data_dir: str, as_of: str | None = Non
 def rejects_by_reason_month(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """Rejected rows per order month and reason."""
     return D.rejects_by_reason_month(cleanup_result(spark, data_dir, as_of).stage)
+
+
+def implausible_quantities(spark: SparkSession, data_dir: str, as_of: str | None = None, factor: int = 100) -> DataFrame:
+    """Valid lines whose quantity is far beyond what their product normally sells."""
+    return D.implausible_quantities(valid_sales(cleanup_result(spark, data_dir, as_of).clean), factor)
+
+
+def revenue_bridge(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
+    """The value of the raw export, step by step down to the reported revenue."""
+    return D.revenue_bridge(cleanup_result(spark, data_dir, as_of).stage)
+
+
+def profile_text_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text formats in each column of the raw export."""
+    return D.profile_text_formats(read_raw(spark, data_dir))

@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from ordermend.operators import audit as A
 from ordermend.operators import cleanup as CL
 from ordermend.operators import diagnostics as D
-from ordermend.plans.cleanup_jobs import run_cleanup
-from ordermend.plans.runtime import read_master, read_table
+from ordermend.operators import reports as R
+from ordermend.execution import materialize
+from ordermend.plans.cleanup_jobs import cleanup_result, run_cleanup
+from ordermend.plans.report_jobs import publish
+from ordermend.plans.runtime import read_master, read_raw, read_table
 from ordermend.sources import export_files as X
 from ordermend.sources.store import TableStore
 
@@ -74,3 +77,17 @@ def cleanup_export_files(spark: SparkSession, data_dir: str, as_of: str | None =
 def quarantine_by_reason_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantined records per delivered file and reason."""
     return D.quarantine_by_reason_file(_loaded(spark, data_dir).quarantine)
+
+
+def merge_delivery(spark: SparkSession, data_dir: str, as_of: str | None = None,
+                   store: TableStore | None = None) -> DataFrame:
+    """Add the delivered files to the export, clean both together, publish the result and the
+    monthly KPIs, and return how each month changed. The input tables stay as they are."""
+    store, load_run = load_and_store(spark, data_dir, store)
+    raw = read_raw(spark, data_dir)
+    last = raw.agg(F.max("src_row")).first()[0] or 0
+    delivered = store.read(RAW_TABLE, load_run).withColumn("src_row", F.col("src_row") + last)
+    run = run_cleanup(raw.unionByName(delivered), read_master(spark, data_dir), as_of, store)
+    before = R.monthly_kpis(R.valid_sales(cleanup_result(spark, data_dir, as_of).clean))
+    after = publish(materialize(R.monthly_kpis(R.valid_sales(run.table("sales_lines")))), "monthly_kpis")
+    return R.monthly_changes(before, after)

@@ -102,6 +102,11 @@ def customer_segments(spark: SparkSession, data_dir: str, as_of: str | None = No
     return publish(R.customer_segments(summary), "customer_segments")
 
 
+def customer_retention(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
+    """How many customers of each first month come back in later months, and what they spend."""
+    return R.customer_retention(R.valid_sales(_clean(spark, data_dir, as_of)))
+
+
 def report_highlights(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """First and last month and the largest category and country by revenue share."""
     valid = R.valid_sales(_clean(spark, data_dir, as_of))

@@ -53,6 +53,12 @@ class TableStore:
         manifest.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/_runs/run={run_id}")
         return counts
 
+    def publish(self, run_id: str, tables: list[str]) -> None:
+        """Make ``tables`` readable by name in the session's catalog, with the rows of this run only."""
+        for name in tables:
+            path = self.path(name, run_id).replace("`", "``")
+            self.spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS SELECT * FROM parquet.`{path}`")
+
     def latest_run(self, table: str) -> str | None:
         """The newest committed run that wrote ``table``."""
         try:
