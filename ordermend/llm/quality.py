@@ -61,6 +61,22 @@ def features(texts: list[str]) -> np.ndarray:
     return out
 
 
+def unit(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+
+
+def leading_directions(centred: np.ndarray, dimensions: int, spare: int = 32, rounds: int = 10) -> np.ndarray:
+    """The strongest right singular vectors of ``centred``, as columns, by subspace iteration. Beside
+    the input it only needs room for ``dimensions + spare`` vectors."""
+    columns = min(dimensions + spare, *centred.shape)
+    basis = np.random.default_rng(0).standard_normal((centred.shape[1], columns), np.float32)
+    for _ in range(rounds):
+        basis = np.linalg.qr(centred.T @ (centred @ basis))[0]
+    _, strength, turn = np.linalg.svd(centred @ basis, full_matrices=False)
+    strong = np.flatnonzero(strength > 1e-3 * max(strength[0], 1e-6))[:dimensions]
+    return basis @ turn[strong].T
+
+
 @dataclass(frozen=True)
 class NeighbourModel:
     """Latent vectors of labelled documents; its size is set by the sample and the dimensions."""
@@ -73,8 +89,7 @@ class NeighbourModel:
     sharpness: float
 
     def project(self, values: np.ndarray) -> np.ndarray:
-        latent = (values - self.centre) @ self.projection
-        return latent / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
+        return unit(values @ self.projection - self.centre @ self.projection)
 
     def score(self, texts: list[str]) -> np.ndarray:
         """The share of label 1 among the weighted votes, for each text."""
@@ -91,15 +106,9 @@ def fit(texts: list[str], labels: list[int], dimensions: int = 64, neighbours: i
         sharpness: float = 8.0) -> NeighbourModel:
     values = features(texts)
     centre = values.mean(0)
-    # The eigenvectors of the small Gram matrix give the singular vectors of the wide table.
-    centred = values - centre
-    power, left = np.linalg.eigh((centred @ centred.T).astype(np.float64))
-    top = np.argsort(power)[::-1][:dimensions]
-    top = top[power[top] > 1e-6 * max(power[top[0]], 1e-12)]
-    projection = (centred.T @ left[:, top] / np.sqrt(power[top])).astype(np.float32)
-    model = NeighbourModel(centre, projection, np.zeros((0, len(top)), np.float32), np.asarray(labels, np.float64),
-                           min(neighbours, len(texts)), sharpness)
-    return NeighbourModel(**{**model.__dict__, "vectors": model.project(values)})
+    values -= centre
+    projection = leading_directions(values, dimensions)
+    return NeighbourModel(centre, projection, unit(values @ projection), np.asarray(labels, np.float64), min(neighbours, len(texts)), sharpness)
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str,
