@@ -37,6 +37,9 @@ WORD_SHARE = 1 / (1 << 22)
 # The token that ends every text. No word has this hash in practice.
 END = 0
 
+# Nodes whose estimates are computed together, which bounds the room for intermediate values.
+BLOCK_NODES = 1024
+
 # A task adds its counts up until it holds this many, then hands them on.
 HELD_COUNTS = 2_000_000
 
@@ -99,9 +102,9 @@ def count_corpus(texts: DataFrame, depth: int) -> DataFrame:
     return counts.groupBy("is_word", "key").agg(F.sum("n").alias("n"))
 
 
-def tree_counts(counts: DataFrame, depth: int, share: float) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each depth the contexts that hold enough of the corpus, as sorted codes, and the counts of
-    the 256 bytes after each."""
+def tree_counts(counts: DataFrame, depth: int, share: float) -> list[tuple[np.ndarray, tuple[np.ndarray, np.ndarray]]]:
+    """For each depth the contexts that hold enough of the corpus, as sorted codes, and the
+    ``bit_counts`` of the bytes after each."""
     sequences = counts.where(~F.col("is_word"))
     total = sequences.agg(F.sum("n")).first()[0] or 0
     masks = F.array(*[F.lit((1 << 8 * (d + 1)) - 1) for d in range(depth + 1)])
@@ -117,7 +120,7 @@ def tree_counts(counts: DataFrame, depth: int, share: float) -> list[tuple[np.nd
         contexts, at = np.unique(keys >> 8, return_inverse=True)
         table = np.zeros((max(len(contexts), d == 0), 256))
         table[at, keys & 255] = n
-        levels.append((contexts if d else np.zeros(1, np.int64), table))
+        levels.append((contexts if d else np.zeros(1, np.int64), bit_counts(table)))
     return levels
 
 
@@ -133,7 +136,11 @@ def log_gamma(x: np.ndarray) -> np.ndarray:
 
 def block_log(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """Log probability that the Krichevsky-Trofimov estimator gives to all bits of a node."""
-    return log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1) - math.log(math.pi)
+    out = np.empty(zeros.shape)
+    for i in range(0, len(out), BLOCK_NODES):
+        z, o = zeros[i:i + BLOCK_NODES], ones[i:i + BLOCK_NODES]
+        out[i:i + BLOCK_NODES] = log_gamma(z + 0.5) + log_gamma(o + 0.5) - log_gamma(z + o + 1) - math.log(math.pi)
+    return out
 
 
 def bit_counts(table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -175,13 +182,13 @@ class ContextTree:
         return np.diff(sums[np.concatenate([[0], ends])])
 
 
-def weigh(levels: list[tuple[np.ndarray, np.ndarray]]) -> ContextTree:
+def weigh(levels: list[tuple[np.ndarray, tuple[np.ndarray, np.ndarray]]]) -> ContextTree:
     """Mix the estimates of all depths. Bytes after contexts outside the tree still count, as one
     further child of the node above them."""
     depth = len(levels) - 1
-    bits = [bit_counts(table) for _, table in levels]
+    bits = [counts for _, counts in levels]
     parents = [np.searchsorted(levels[d - 1][0], levels[d][0] & ((1 << 8 * (d - 1)) - 1)) for d in range(1, depth + 1)]
-    stops = [np.ones_like(zeros) for zeros, _ in bits]
+    stops: list[np.ndarray | float] = [1.0] * (depth + 1)
     below = block_log(*bits[depth])
     for d in range(depth - 1, -1, -1):
         (zeros, ones), own = bits[d], block_log(*bits[d])

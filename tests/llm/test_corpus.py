@@ -113,7 +113,7 @@ def test_tree_probabilities_add_up():
     levels = [(language_model.np.zeros(1, language_model.np.int64), language_model.np.zeros((1, 256)))]
     levels[0][1][0, [97, 98]] = 30, 10
     levels.append((language_model.np.array([97]), language_model.np.eye(1, 256, 98) * 9))
-    tree = language_model.weigh(levels)
+    tree = language_model.weigh([(contexts, language_model.bit_counts(table)) for contexts, table in levels])
     assert language_model.np.allclose((10.0 ** tree.log_probabilities).sum(1), 1, atol=1e-4)
 
 
