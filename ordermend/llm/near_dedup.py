@@ -7,9 +7,12 @@ of two documents estimates their similarity, and whole shingle sets confirm it.
 Documents with equal sets are one class from the start. Lists of up to ``LIST_ROWS`` classes give all
 their pairs. Longer lists come from passages that many documents share, and from large groups
 of near copies. Two near copies share most of their sketch, so if their shared values all have
-long lists, both documents consist of such values mostly; only documents like that are compared
-through long lists, with a few pivots of each list instead of each other. Links between
-different texts that pivots can't show are found in the short lists of the edits they share.
+long lists, both documents consist of such values mostly, and they also meet in the lists of the
+rarest of them. Only documents like that stay in long lists, and only under their rarest values.
+
+A few pivots link most of a long list cheaply. Whatever isn't in the list's largest group by then is
+compared with the whole list, in blocks that are spread over tasks, so no link between groups is
+missed. Pairs inside one group need no comparison.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,8 +37,11 @@ LIST_ROWS = 50
 # Documents of a long list that all others in it are compared with, besides the central one.
 PIVOTS = 2
 
-# The same for documents that no pivot was similar to at first, in each further attempt.
-FURTHER_PIVOTS = 8
+# Documents on each side of a block of comparisons.
+BLOCK_DOCS = 512
+
+# Shingles that a block of comparisons looks at together, which bounds its memory.
+BLOCK_SHINGLES = 4096
 
 # Standard deviations that a sketch's estimate may stay below the wanted similarity.
 MARGIN = 4.0
@@ -97,7 +103,7 @@ def list_pairs(postings: DataFrame) -> DataFrame:
 
 def candidate_pairs(classes: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     """Pairs of classes ``a`` < ``b`` whose sketches may belong to similar sets, and the long lists
-    (``value``, ``doc``, ``rows``) of which only pairs with pivots are among them."""
+    (``value``, ``doc``) of which only pairs with pivots are among them."""
     postings = stored(classes.select(F.col("keep").alias("doc"), F.col("n_shingles").alias("n"), F.explode("sketch").alias("value")))
     lists = stored(postings.groupBy("value").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1"))
     total = postings.count()
@@ -118,7 +124,12 @@ def candidate_pairs(classes: DataFrame, percent: int) -> tuple[DataFrame, DataFr
         F.first(F.least("common_a", "common_b")).alias("common")
     ).where(F.col("shared") + F.col("common") >= needed(F.col("n_a"), F.col("n_b")))
 
-    dense = stored(met.where((F.col("rows") > LIST_ROWS) & (F.col("common") >= needed(F.col("n"), F.col("n")) * percent / 100)).drop("rows"))
+    # Two similar documents share at least ``least`` values. If all of these have long lists, the rarest
+    # one is not among the last ``least - 1`` of either document's common values.
+    least = F.greatest(F.lit(1), F.ceil(least_shared(F.least(F.ceil(F.col("n") * percent / 100), F.lit(SKETCH_VALUES)), percent)))
+    rarest = F.row_number().over(Window.partitionBy("doc").orderBy("rows", "value"))
+    dense = stored(met.where(F.col("rows") > LIST_ROWS).withColumn("_rank", rarest).where(
+        F.col("_rank") <= F.col("common") - least + 1).drop("rows", "_rank"))
     central = F.max_by("doc", F.struct("common", F.xxhash64("doc")))
     drawn = [F.min_by("doc", F.xxhash64("doc", "value", F.lit(i))) for i in range(PIVOTS)]
     lists = stored(dense.groupBy("value").agg(F.count(F.lit(1)).alias("rows"), F.array(central, *drawn).alias("pivots")))
@@ -129,17 +140,7 @@ def candidate_pairs(classes: DataFrame, percent: int) -> tuple[DataFrame, DataFr
         short.select("doc_a", "doc_b").union(few.select("doc_a", "doc_b"))
         .union(many.select(F.least("doc", "pivot"), F.greatest("doc", "pivot")))
         .toDF("a", "b").distinct())
-    return pairs, dense.where(F.col("rows") > LIST_ROWS).select("value", "doc", "rows")
-
-
-def further_pairs(lists: DataFrame, links: DataFrame, attempt: int) -> DataFrame:
-    """Pairs of the documents in long lists that have no link yet with pivots drawn anew."""
-    linked = links.select(F.col("a").alias("doc")).union(links.select("b")).distinct()
-    alone = stored(lists.drop("rows").join(linked, "doc", "left_anti"))
-    drawn = [F.min_by("doc", F.xxhash64("doc", "value", F.lit(attempt), F.lit(i))) for i in range(FURTHER_PIVOTS)]
-    pivots = stored(lists.groupBy("value").agg(F.first("rows").alias("rows"), F.array(*drawn).alias("pivots")))
-    return attach(alone, pivots, "value", "rows", lists.count()).select("doc", F.explode("pivots").alias("pivot")).where(
-        "doc <> pivot").select(F.least("doc", "pivot").alias("a"), F.greatest("doc", "pivot").alias("b")).distinct()
+    return pairs, dense.where(F.col("rows") > LIST_ROWS).select("value", "doc")
 
 
 def estimated(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
@@ -165,14 +166,89 @@ def confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> D
     return both.mapInArrow(run, both.select("a", "b").schema)
 
 
+def texts_of(ids: DataFrame, texts: DataFrame) -> DataFrame:
+    """One text for each ``_id`` of ``ids``."""
+    return stored(texts.join(ids.distinct(), "_id", "left_semi").dropDuplicates(["_id"]))
+
+
 def similar(pairs: DataFrame, classes: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs that are similar enough, by their sketches first and then by their whole texts."""
     pairs = stored(estimated(pairs, classes, percent))
-    wanted = pairs.select(F.col("a").alias("_id")).union(pairs.select("b")).distinct()
-    needed = stored(texts.join(wanted, "_id", "left_semi").dropDuplicates(["_id"]))
+    needed = texts_of(pairs.select(F.col("a").alias("_id")).union(pairs.select("b")), texts)
     return stored(confirmed(pairs, needed, width, percent))
 
 
+def shared_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many values each set of ``left`` has in common with each set of ``right``."""
+    values = np.intersect1d(np.concatenate(left), np.concatenate(right))
+    out = np.zeros((len(left), len(right)))
+    for start in range(0, len(values), BLOCK_SHINGLES):
+        some, tables = values[start:start + BLOCK_SHINGLES], []
+        for sets in (left, right):
+            table = np.zeros((len(sets), len(some)), np.float32)
+            for row, own in zip(table, sets):
+                at = np.minimum(np.searchsorted(some, own), len(some) - 1)
+                row[at[some[at] == own]] = 1
+            tables.append(table)
+        out += tables[0] @ tables[1].T
+    return out
+
+
+def joining_links(similar: np.ndarray, left: np.ndarray, right: np.ndarray) -> list[tuple[int, int]]:
+    """Enough of the ``similar`` pairs (row, column) to join all groups that they link. ``left`` and
+    ``right`` number the groups that rows and columns are in already."""
+    left, right, links = left.copy(), right.copy(), []
+    for row in np.flatnonzero(similar.any(1)):
+        columns = np.flatnonzero(similar[row])
+        groups, first = np.unique(right[columns], return_index=True)
+        new = groups != left[row]
+        if new.any():
+            links += [(row, column) for column in columns[first[new]]]
+            into = left[row]
+            left[np.isin(left, groups)] = into
+            right[np.isin(right, groups)] = into
+    return links
+
+
+def remaining_links(lists: DataFrame, links: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links that join the groups which ``links`` leaves apart within the long ``lists``."""
+    groups = connected_components(links)
+    met = stored(lists.join(groups, F.col("doc") == F.col("node"), "left").select(
+        "value", "doc", F.coalesce("component", "doc").alias("component")))
+    sizes = met.groupBy("value", "component").agg(F.count(F.lit(1)).alias("_n"))
+    sizes = stored(sizes.groupBy("value").agg(
+        F.sum("_n").alias("rows"), F.max("_n").alias("_held"), F.max_by("component", F.struct("_n", "component")).alias("largest")
+    ).where("_held < rows").select(
+        "value", "rows", "largest", F.ceil((F.col("rows") - F.col("_held")) / BLOCK_DOCS).alias("_across"),
+        F.ceil(F.col("rows") / BLOCK_DOCS).alias("_down")))
+    met = stored(attach(met, sizes, "value", "rows", met.count()))
+
+    def side(rows: DataFrame, is_left: bool) -> DataFrame:
+        own, other = ("_across", "_down") if is_left else ("_down", "_across")
+        block = F.pmod(F.xxhash64("doc"), F.col(own))
+        both = rows.select("value", "doc", "component", block.alias("own"), F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias("other"))
+        i, j = ("own", "other") if is_left else ("other", "own")
+        return both.select("value", F.col(i).alias("i"), F.col(j).alias("j"), F.lit(is_left).alias("is_left"), F.col("doc").alias("_id"), "component")
+
+    def run(block: pa.Table) -> pa.Table:
+        is_left = block.column("is_left").to_numpy()
+        at = np.flatnonzero(is_left), np.flatnonzero(~is_left)
+        ids, found = block.column("_id").combine_chunks(), []
+        if len(at[0]) and len(at[1]):
+            sets = [s for _, some in text_slices(block.to_batches(), "_text") for s in shingle_sets(some, width)]
+            left, right = ([sets[i] for i in rows] for rows in at)
+            both = shared_counts(left, right)
+            union = np.add.outer([len(s) for s in left], [len(s) for s in right]) - both
+            numbers = block.column("component").combine_chunks().dictionary_encode().indices.to_numpy()
+            found = joining_links(100 * both >= percent * union, numbers[at[0]], numbers[at[1]])
+        return pa.table({name: ids.take(pa.array([at[k][pair[k]] for pair in found], pa.int64())) for k, name in enumerate("ab")})
+
+    blocks = side(met.where("component <> largest"), True).union(side(met, False))
+    blocks = blocks.join(texts_of(met.select(F.col("doc").alias("_id")), texts), "_id")
+    found = blocks.groupBy("value", "i", "j").applyInArrow(run, links.select("a", "b").schema)
+    return stored(found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,
                     percent: int = 80) -> DataFrame:
     """Group documents that share at least ``percent`` of all ``width``-word shingles they have.
@@ -190,11 +266,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts = id_and_text(docs, id_col, text_col).toDF("_id", "_text")
     pairs, lists = candidate_pairs(classes, percent)
     links = similar(pairs, classes, texts, width, percent)
-    found, attempt, lists = links, 0, stored(lists)
-    while not lists.isEmpty() and not found.isEmpty():
-        attempt += 1
-        found = similar(further_pairs(lists, links, attempt), classes, texts, width, percent)
-        links = links.union(found)
+    lists = stored(lists)
+    if not lists.isEmpty():
+        links = links.union(remaining_links(lists, links, texts, width, percent)).distinct()
     groups = connected_components(links)
     classes = stored(classes.join(groups, F.col("keep") == F.col("node"), "left").select(
         "set_key", "rows", F.coalesce("component", "keep").alias("component_id")))

@@ -64,11 +64,10 @@ def test_exact_copies(docs):
     assert exact_dedup.deduplicate(docs.limit(0), index).count() == 0
 
 
-@pytest.mark.parametrize("list_rows", [50, 4])
-def test_near_copies(docs, monkeypatch, list_rows):
-    monkeypatch.setattr(near_dedup, "LIST_ROWS", list_rows)
+def shingles_and_groups(texts):
+    """Each text's four-word shingles, and the first text of its group of near copies."""
     sets = []
-    for t in TEXTS:
+    for t in texts:
         words = (t or "").lower().split()
         sets.append({tuple(words[i:i + 4]) for i in range(max(1, len(words) - 3))} if words else set())
     group = list(range(len(sets)))
@@ -83,11 +82,35 @@ def test_near_copies(docs, monkeypatch, list_rows):
             if a and b and 100 * len(a & b) >= 80 * len(a | b):
                 x, y = sorted((root(i), root(j)))
                 group[y] = x
+    return sets, [root(i) for i in range(len(sets))]
+
+
+@pytest.mark.parametrize("list_rows", [50, 4])
+def test_near_copies(docs, monkeypatch, list_rows):
+    monkeypatch.setattr(near_dedup, "LIST_ROWS", list_rows)
+    sets, groups = shingles_and_groups(TEXTS)
     got = {r["doc_id"]: r for r in near_dedup.near_duplicates(docs, width=4).collect()}
     assert {i: r["n_shingles"] for i, r in got.items()} == {i: len(s) for i, s in enumerate(sets)}
-    wrong = [i for i in got if got[i]["component_id"] != root(i)]
-    # Lists of any length are exact up to 50 classes; pivots may miss a link in longer ones.
-    assert len(wrong) <= (0 if list_rows == 50 else 2)
+    assert {i: r["component_id"] for i, r in got.items()} == dict(enumerate(groups))
+
+
+def test_near_copies_of_near_copies(spark, monkeypatch):
+    """A large group whose members mostly resemble only a few others, compared in several blocks."""
+    monkeypatch.setattr(near_dedup, "LIST_ROWS", 8)
+    monkeypatch.setattr(near_dedup, "BLOCK_DOCS", 100)
+    draw = random.Random(5)
+    versions = [draw.choices(WORDS, k=120)]
+    for _ in range(400):
+        words = list(draw.choice(versions))
+        for at in draw.sample(range(len(words)), draw.choice([2, 2, 2, 6])):
+            words[at] = draw.choice(WORDS)
+        versions.append(words)
+    texts = [" ".join(words) for words in versions]
+    _, groups = shingles_and_groups(texts)
+    assert 1 < len(set(groups)) < len(texts) / 2
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["component_id"] for r in near_dedup.near_duplicates(rows, width=4).collect()}
+    assert got == dict(enumerate(groups))
 
 
 def test_word_frequencies_and_context_tree(spark, docs, monkeypatch):
