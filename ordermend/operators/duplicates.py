@@ -38,11 +38,13 @@ def number_copies(df: DataFrame, keys: Sequence[str] = rules.EXPORT_COLUMNS,
     3. the offsets are added to the ranks in a join on the columns that the rows already lie
        by.
 
-    Keys are compared by two independent 64-bit hashes.
+    Keys are compared by two independent 64-bit hashes. ``xxhash64`` skips NULLs, so the hashes also
+    take in which keys are NULL; a value that moved into a neighbouring column makes another row.
     """
     group, bucket = ["_copy_h1", "_copy_h2"], "_copy_bucket"
+    hashed = [*keys, *[F.col(k).isNull() for k in keys]]
     keyed = df.withColumns({
-        "_copy_h1": F.xxhash64(*keys), "_copy_h2": F.xxhash64(F.lit(1), *keys),
+        "_copy_h1": F.xxhash64(*hashed), "_copy_h2": F.xxhash64(F.lit(1), *hashed),
         bucket: F.call_function("div", F.col(order_col), F.lit(bucket_rows)),
     })
     ranked = keyed.withColumn(

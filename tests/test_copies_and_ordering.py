@@ -34,6 +34,12 @@ def test_copy_numbers_with_a_hot_group(spark):
     assert again == got
 
 
+def test_a_value_in_the_neighbouring_column_is_no_copy(spark):
+    df = spark.createDataFrame([(1, "a", None), (2, None, "a"), (3, None, None), (4, None, "a")], "src_row long, a string, b string")
+    got = {r["src_row"]: r["copy_no"] for r in number_copies(df, ["a", "b"]).collect()}
+    assert got == {1: 1, 2: 1, 3: 1, 4: 2}
+
+
 def test_drop_exact_duplicates_keeps_first_copy(spark):
     df = spark.createDataFrame([(1, "a", None), (2, "a", None), (3, "A", None), (4, "a ", None), (5, "a", "x")],
                                "src_row long, a string, b string")
