@@ -188,3 +188,14 @@ def test_benchmark_passages(spark, docs):
     found = {(r["doc_id"], r["item_id"]): r["matched_words"] for r in decontamination.find_passages(held, bench).collect()}
     assert found == {(900, 1): 30, (901, 1): 26}
     assert decontamination.find_passages(held.limit(0), bench).count() == 0
+
+
+def test_part_of_a_benchmark_passage(spark):
+    item = [f"w{i}" for i in range(59)]
+    changed = [w if i % 7 else "other" for i, w in enumerate(item)]
+    rows = [(1, " ".join(["before", *item[10:50], "after"])), (2, " ".join(changed[:24])), (3, " ".join(item[:15])),
+            (4, " ".join([*item[:10], "between", *item[30:40]]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    bench = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    found = {r["doc_id"]: (r["matched_words"], r["item_words"]) for r in decontamination.find_passages(docs, bench).collect()}
+    assert found == {1: (40, 59), 2: (20, 59)}
