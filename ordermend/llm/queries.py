@@ -9,11 +9,15 @@ from pyspark.sql import functions as F
 
 from ordermend.execution import shared_folder
 from ordermend.llm import (bpe, decontamination, exact_dedup, language_model, near_dedup, private_data, quality, secrets,
-                           sharding, warc)
+                           sharding, url_filter, warc)
 from ordermend.llm.common import id_remainder, table_path
 
 GOOD_SCORE = 0.3
 
+# Sites by domain and language; the longest rule that fits an address decides.
+SITE_RULES = tuple(url_filter.Rule(*rule.split()) for rule in (
+    "allow com/", "block example.com/en/", "allow www.example.com/en/", "block net/es/", "block net/fr/"))
+
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
@@ -94,3 +98,8 @@ def tokenize_texts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     encoded = bpe.encode_decode(read(spark, data_dir, "documents"), spec)
     return encoded.select("doc_id", F.size("token_ids").cast("bigint").alias("n_tokens"), bpe.token_digest(F.col("token_ids")).alias("ids_sha256"),
                           F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def filter_page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's address is wanted, by site rules and then by the words in it."""
+    return url_filter.filter_urls(read(spark, data_dir, "pages"), SITE_RULES)
