@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermend.operators import synth as G
+from ordermend.operators.audit import audit_report
 from ordermend.plans.runtime import read_table
+from ordermend.sources.master import validate_master
+from ordermend.sources.store import TableStore
+
+SAMPLE_TABLES = ["sample_export", "sample_master"]
+# The audit checks whose counts follow from the number of lines in a sample.
+SAMPLE_CHECKS = (1, 2, 3, 4, 11, 12, 13, 14, 15)
 
 
 def gen_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,3 +74,31 @@ def synthesize_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """A messy export with repeats, in shuffled order, of ``src_row`` plus twelve text columns."""
     lineitem, orders, part, customers = _sources(spark, data_dir)
     return G.synthesize_export(lineitem, orders, part, customers)
+
+
+def write_sample(spark: SparkSession, data_dir: str, lines: int | None = None, seed: int = 42,
+                 store: TableStore | None = None) -> tuple[TableStore, str]:
+    """Generate an export with known faults and its product master, and store both as tables of one
+    run, also readable by name. The same size and seed give the same data.
+
+    Without ``lines`` there is a line for every order and part in ``lineitem``. Nothing is stored
+    if the master breaks its contract.
+    """
+    store = store or TableStore(spark)
+    if lines is None:
+        lines = first_per_key(spark, data_dir).count()
+    run_id = store.new_run()
+    store.write(run_id, "sample_master", validate_master(G.sample_master(read_table(spark, data_dir, "part"))).df)
+    customers = read_table(spark, data_dir, "customer").count()
+    store.write(run_id, "sample_export", G.sample_export(spark, lines, store.read("sample_master", run_id), customers, seed))
+    store.commit(run_id, SAMPLE_TABLES)
+    store.publish(run_id, SAMPLE_TABLES)
+    return store, run_id
+
+
+def audit_generated_export(spark: SparkSession, data_dir: str, lines: int | None = None, seed: int = 42,
+                           store: TableStore | None = None) -> DataFrame:
+    """Prove the audit on data with known faults: nine counts of a generated, stored export."""
+    store, run_id = write_sample(spark, data_dir, lines, seed, store)
+    report = audit_report(store.read("sample_export", run_id), store.read("sample_master", run_id))
+    return report.where(F.col("check_no").isin(*SAMPLE_CHECKS)).select("check_no", "rows_affected", "pct_of_rows")
