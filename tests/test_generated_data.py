@@ -1,11 +1,17 @@
 """Generated exports: exact fault counts in samples, and the laws of each generation step."""
 
+from datetime import datetime, timedelta
+
+import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from conftest import data_dir
+from fixtures import master, raw_of, row
 from ordermend.operators import synth as G
 from ordermend.plans import synthesis_jobs as J
+from ordermend.sources.export import export_counts
 from ordermend.sources.store import TableStore
 
 KNOWN_COUNTS = {1: 102581, 2: 1221, 3: 485, 4: 5184, 11: 4133, 12: 478, 13: 210, 14: 3917, 15: 1404}
@@ -31,7 +37,39 @@ def test_small_samples(spark, tmp_path, lines):
 
 
 def test_same_seed_gives_the_same_sample(spark):
-    master = G.sample_master(J.read_table(spark, data_dir("sf0.001"), "part"))
-    one, same, other = (G.sample_export(spark, 700, m, 50, seed) for m, seed in ((master, 1), (master.repartition(7), 1), (master, 2)))
+    products = G.sample_master(J.read_table(spark, data_dir("sf0.001"), "part"))
+    one, same, other = (G.sample_export(spark, 700, m, 50, seed) for m, seed in ((products, 1), (products.repartition(7), 1), (products, 2)))
     assert one.exceptAll(same).count() == 0 and same.exceptAll(one).count() == 0
     assert one.exceptAll(other).count() > 0
+
+
+def drawn(seed, tag, *keys):
+    """The value in [0, 1) that the generator draws: ints are hashed as 4 bytes, bigints as 8."""
+    value = 42
+    for key in (np.int32(seed), tag, *keys):
+        value = xxhash.xxh64_intdigest(key.encode() if isinstance(key, str) else key.tobytes(), value)
+    return (value & ((1 << 53) - 1)) / (1 << 53)
+
+
+def test_orders_and_lines_column_by_column(spark):
+    ids = spark.range(1, 400).toDF("order_no")
+    orders = G.gen_orders(ids, F.lit(70), seed=5, start="2024-01-01 00:00:00", end="2024-02-01 00:00:00")
+    got = {r["order_no"]: r for r in orders.collect()}
+    lines = {(r["order_no"], r["line"]): r for r in G.expand_lines(orders, F.lit(90), seed=5).collect()}
+    assert len(lines) == sum(r["n_lines"] for r in got.values())
+    for n, r in got.items():
+        o = np.int64(n)
+        status = next(s for s, upto in G.STATUSES_UPTO if drawn(5, "status", o) < upto)
+        assert (r["ordered_at"], r["customer_id"], r["status"], r["n_lines"]) == (
+            datetime(2024, 1, 1) + timedelta(seconds=int(drawn(5, "time", o) * 31 * 86400)), 1 + int(70 * drawn(5, "customer", o) ** 2), status,
+            1 + int(drawn(5, "lines_a", o) * drawn(5, "lines_b", o) * 6))
+        for i in range(1, r["n_lines"] + 1):
+            key, line = (o, np.int32(i)), lines[n, i]
+            assert (line["product_pos"], line["quantity"], str(line["price_factor"])) == (
+                1 + int(drawn(5, "product", *key) * 90), 1 + int(drawn(5, "qty_a", *key) * drawn(5, "qty_b", *key) * 4),
+                f"{float(G.PRICE_FACTORS[int(drawn(5, 'factor', *key) * 5)]):.2f}")
+
+
+def test_export_counts(spark):
+    raw = raw_of(spark, [row(1, order_id="A"), row(2, order_id="A"), row(3, order_id=None), row(4, order_id=""), row(5, order_id="b")])
+    assert [tuple(r) for r in export_counts(raw, master(spark)).collect()] == [(1, 5, 3)]
