@@ -1,8 +1,9 @@
 """Read-only audit of the raw export: fifteen independent checks on raw text.
 
-One row can count in several checks, repeats included. Each check is a named predicate; the
-report evaluates all of them in a single aggregation pass, and ``audit_flagged_rows`` exposes
-the rows behind every count with exactly the same predicates.
+One row can count in several checks, repeats included. Each check is a named predicate. All but
+the one for repeated rows need a single row only, so the export is read where it lies; for
+repeats only hashes of the rows are compared. ``audit_flagged_rows`` exposes the rows behind
+every count with exactly the same predicates.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ordermend.functions import columns as C
 from ordermend.functions import rules
-from ordermend.operators.duplicates import DEFAULT_BUCKET_ROWS, number_copies
+from ordermend.operators.duplicates import ROW_HASHES, mark_copies, repeated_rows, with_row_hashes
 from ordermend.sources.master import ProductMaster, as_master
 
 
@@ -26,20 +27,20 @@ class Check:
     predicate: Column
 
 
-def audit_prepare(raw: DataFrame, master: ProductMaster | DataFrame,
-                  bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
-    """Raw rows with the master name (when the sku is known), parsed time and copy number."""
-    m = as_master(master)
-    lookup = m.df.where(F.col("sku") != F.lit("")).select(
+def row_facts(raw: DataFrame, master: ProductMaster | DataFrame) -> DataFrame:
+    """Raw rows with the master name (when the sku is known) and the parsed time."""
+    lookup = as_master(master).df.where(F.col("sku") != F.lit("")).select(
         F.col("sku").alias("_m_sku"), F.col("product_name").alias("master_name"))
-    src = (
+    return (
         raw.select("src_row", *rules.EXPORT_COLUMNS)
         .join(lookup, F.col("sku") == F.col("_m_sku"), "left")
         .withColumn("sku_known", F.col("_m_sku").isNotNull())
         .drop("_m_sku")
         .withColumn("ordered_at", C.parse_order_time("order_date"))
     )
-    return number_copies(src, bucket_rows=bucket_rows)
+
+
+COPY_CHECK = 2
 
 
 def audit_checks(as_of: str | None = None, countries: Sequence[str] = rules.COUNTRIES,
@@ -49,7 +50,7 @@ def audit_checks(as_of: str | None = None, countries: Sequence[str] = rules.COUN
     email = F.col("customer_email")
     return [
         Check(1, "total rows in export", F.lit(True)),
-        Check(2, "exact duplicate rows (extra copies)", F.col("copy_no") > 1),
+        Check(2, "exact duplicate rows (extra copies)", F.col("is_copy")),
         Check(3, "customer email missing", C.is_blank(email)),
         Check(4, "customer email not normalized", (F.trim(email) != F.lit("")) & (email != F.lower(F.trim(email)))),
         Check(5, "country not in standard list", F.col("country").isNull() | ~F.col("country").isin(*countries)),
@@ -69,37 +70,43 @@ def audit_checks(as_of: str | None = None, countries: Sequence[str] = rules.COUN
     ]
 
 
-def audit_counts(src: DataFrame, checks: list[Check]) -> DataFrame:
-    """(check_no, check_name, rows_affected, pct_of_rows) from one aggregation over ``src``."""
-    wide = src.agg(*[F.count_if(F.coalesce(c.predicate, F.lit(False))).alias(f"c{c.number}") for c in checks])
-    entries = F.array(*[
-        F.struct(F.lit(c.number).alias("check_no"), F.lit(c.name).alias("check_name"),
-                 F.col(f"c{c.number}").alias("rows_affected"))
-        for c in checks
-    ])
-    total = f"c{checks[0].number}"
-    return wide.select(F.inline(entries), F.col(total).alias("_total")).select(
-        F.col("check_no").cast("int"),
-        "check_name",
-        F.col("rows_affected").cast("bigint"),
-        C.div_round("rows_affected", "_total", 2, factor=100, in_scale=0, precision=5).alias("pct_of_rows"),
-    )
+def _holds(check: Check) -> Column:
+    return F.coalesce(check.predicate, F.lit(False))
+
+
+def as_report(wide: DataFrame) -> DataFrame:
+    """The fifteen audit rows from one row of counts, ``c1`` to ``c15``."""
+    checks = audit_checks()
+    rows = wide.select(
+        C.unpivot_rows([(c.number, c.name, F.col(f"c{c.number}")) for c in checks], ["check_no", "check_name", "rows_affected"]),
+        F.col("c1").alias("_total"))
+    return rows.select(
+        F.col("check_no").cast("int"), "check_name", F.col("rows_affected").cast("bigint"),
+        C.div_round("rows_affected", "_total", 2, factor=100, in_scale=0, precision=5).alias("pct_of_rows"))
 
 
-def audit_report(raw: DataFrame, master: ProductMaster | DataFrame, as_of: str | None = None,
-                 bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+def audit_report(raw: DataFrame, master: ProductMaster | DataFrame, as_of: str | None = None) -> DataFrame:
     """The fifteen audit rows of a raw export. Reads only; changes nothing."""
-    return audit_counts(audit_prepare(raw, master, bucket_rows), audit_checks(as_of))
+    counts = row_facts(raw, master).agg(*[
+        F.count_if(_holds(c)).alias(f"c{c.number}") for c in audit_checks(as_of) if c.number != COPY_CHECK])
+    different = with_row_hashes(raw).agg(F.count_distinct(*ROW_HASHES).alias("_different"))
+    return as_report(counts.crossJoin(different).withColumn(f"c{COPY_CHECK}", F.col("c1") - F.col("_different")))
 
 
-def audit_flagged_rows(raw: DataFrame, master: ProductMaster | DataFrame, as_of: str | None = None,
-                       bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+def row_flags(raw: DataFrame, master: ProductMaster | DataFrame, as_of: str | None = None) -> DataFrame:
+    """``src_row``, the row's hashes and ``flags``: the numbers of all checks that count the row, but for
+    the first and the one for copies."""
+    checks = [c for c in audit_checks(as_of) if c.number not in (1, COPY_CHECK)]
+    flags = F.array_compact(F.array(*[F.when(_holds(c), F.lit(c.number)) for c in checks]))
+    return with_row_hashes(row_facts(raw, master)).select("src_row", *ROW_HASHES, flags.alias("flags"))
+
+
+def flagged_rows(marked: DataFrame) -> DataFrame:
+    """(src_row, check_no) from rows with ``flags`` and ``is_copy``."""
+    copy = F.when(F.col("is_copy"), F.array(F.lit(COPY_CHECK))).otherwise(F.array().cast("array<int>"))
+    return marked.select("src_row", F.explode(F.concat(copy, "flags")).alias("check_no"))
+
+
+def audit_flagged_rows(raw: DataFrame, master: ProductMaster | DataFrame, as_of: str | None = None) -> DataFrame:
     """(src_row, check_no) for every raw row and every check 2 to 15 that counts it."""
-    src = audit_prepare(raw, master, bucket_rows)
-    checks = [c for c in audit_checks(as_of) if c.number != 1]
-    hits = F.filter(
-        F.array(*[F.when(F.coalesce(c.predicate, F.lit(False)), F.lit(c.number)) for c in checks]),
-        lambda x: x.isNotNull(),
-    )
-    return src.select("src_row", F.explode(hits).alias("check_no")).select(
-        "src_row", F.col("check_no").cast("int"))
+    return flagged_rows(mark_copies(row_flags(raw, master, as_of), repeated_rows(with_row_hashes(raw))))

@@ -1,13 +1,14 @@
 """Reject, load and log: turn standardized rows into clean lines, rejects and a change log.
 
-``build_stage`` computes every candidate value of every raw row in one plan with a single
-full shuffle of the raw columns (the copy numbering); clean lines, rejects and the change
-log are three projections of that stage, so they always agree with one another.
+``build_stage`` computes every candidate value of every raw row in one pass over the export,
+beside two narrow ones for what rows have to know of each other: repeated rows and the e-mails
+of orders. Clean lines, rejects and the change log are three projections of that stage, so they
+always agree with one another.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -17,9 +18,10 @@ from ordermend import schemas
 from ordermend.execution import materialize
 from ordermend.functions import columns as C
 from ordermend.functions import rules
-from ordermend.operators.duplicates import DEFAULT_BUCKET_ROWS, number_copies
+from ordermend.operators.duplicates import mark_copies, repeated_rows, with_row_hashes
 from ordermend.operators.standardize import (
     enrich_from_master,
+    order_votes,
     parse_order_dates,
     recover_order_email,
     standardize_line_fields,
@@ -28,23 +30,17 @@ from ordermend.operators.standardize import (
 from ordermend.sources.master import ProductMaster
 
 STAGE_COLUMNS = (
-    "src_row", *rules.EXPORT_COLUMNS, "copy_no", "ordered_at", "status_n", "email_n", "country_n",
+    "src_row", *rules.EXPORT_COLUMNS, "is_copy", "ordered_at", "status_n", "email_n", "country_n",
     "city_n", "qty_n", "price_n", "name_n", "sku_known", "master_name", "master_category",
     "email_final", "email_recovered",
 )
 
 
-def with_recovered_email(raw: DataFrame) -> DataFrame:
-    """Raw rows with ``email_n``, ``email_final`` and ``email_recovered`` (votes come from a
-    narrow scan of two columns; the big table is not shuffled)."""
-    return recover_order_email(standardize_order_fields(raw).drop("status_n", "country_n"))
-
-
 def candidates(rows: DataFrame, master: ProductMaster | DataFrame) -> DataFrame:
-    """Parsed, normalized and looked-up candidate values (narrow; the master is broadcast)."""
+    """Parsed, normalized and looked-up candidate values (narrow)."""
     return (
         rows.transform(parse_order_dates)
-        .withColumns({"status_n": C.normalize_status("status"), "country_n": C.map_country("country")})
+        .transform(standardize_order_fields)
         .transform(standardize_line_fields)
         .transform(lambda d: enrich_from_master(d, master))
     )
@@ -54,7 +50,7 @@ def reject_reason(as_of: Column, statuses: Sequence[str] = rules.STATUSES) -> Co
     """The first reason that applies to a staged row, in priority order; NULL when none."""
     line_total = F.col("qty_n") * F.col("price_n")
     checks = [
-        (F.col("copy_no") > 1, rules.REASON_DUPLICATE),
+        (F.col("is_copy"), rules.REASON_DUPLICATE),
         (F.col("ordered_at").isNull(), rules.REASON_DATE_UNPARSEABLE),
         (F.col("ordered_at") > as_of, rules.REASON_DATE_FUTURE),
         (~F.col("sku_known"), rules.REASON_SKU_UNKNOWN),
@@ -73,14 +69,18 @@ def reject_reason(as_of: Column, statuses: Sequence[str] = rules.STATUSES) -> Co
 
 
 def build_stage(raw: DataFrame, master: ProductMaster | DataFrame, as_of: str | None = None,
-                bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
-    """All candidate values, the copy number and the reject reason of every raw row.
+                settle: Callable[[DataFrame], DataFrame] = lambda lookup: lookup) -> DataFrame:
+    """All candidate values, whether it is a copy, and the reject reason of every raw row.
 
-    E-mails are recovered first (narrow), copies are numbered over the raw columns (the one
-    full shuffle, kept as narrow as possible), and the remaining candidates are computed
-    after it.
+    ``settle`` is applied to the two tables of repeated rows and of e-mails by order. With
+    ``materialize`` Spark knows their sizes before it plans the pass over the export, and sends
+    small ones to the rows instead of shuffling these. Without it nothing is written.
     """
-    staged = candidates(number_copies(with_recovered_email(raw), bucket_rows=bucket_rows), master)
+    raw = raw.select("src_row", *rules.EXPORT_COLUMNS)
+    repeated = settle(repeated_rows(with_row_hashes(raw)))
+    votes = settle(order_votes(standardize_order_fields(raw)))
+    rows = candidates(mark_copies(with_row_hashes(raw), repeated), master)
+    staged = recover_order_email(rows, votes=votes)
     return staged.select(*STAGE_COLUMNS).withColumn("reason", reject_reason(C.as_of_literal(as_of)))
 
 
@@ -118,10 +118,9 @@ LOGGED_COLUMNS = ("status", "customer_email", "country", "city", "order_date", "
                   "product_name", "category")
 
 
-def change_log(stage: DataFrame) -> DataFrame:
-    """One row per changed cell of an accepted row: raw text against new text, NULL-safe."""
-    accepted = stage.where(F.col("reason").isNull())
-    entries = F.array(
+def _log_entries() -> Column:
+    """All logged columns of a staged row, changed or not."""
+    return F.array(
         _log_entry("status", F.col("status"), F.col("status_n"), F.lit(rules.RULE_STATUS)),
         _log_entry("customer_email", F.col("customer_email"), F.col("email_final"),
                    F.when(F.col("email_recovered"), F.lit(rules.RULE_EMAIL_RECOVERED))
@@ -133,13 +132,23 @@ def change_log(stage: DataFrame) -> DataFrame:
         _log_entry("product_name", F.col("product_name"), F.col("master_name"), F.lit(rules.RULE_PRODUCT)),
         _log_entry("category", F.col("category"), F.col("master_category"), F.lit(rules.RULE_CATEGORY)),
     )
+
+
+def change_log(stage: DataFrame) -> DataFrame:
+    """One row per changed cell of an accepted row: raw text against new text, NULL-safe."""
     return (
-        accepted.select("src_row", F.inline(entries))
+        stage.where(F.col("reason").isNull()).select("src_row", F.inline(_log_entries()))
         .where(~F.col("old_value").eqNullSafe(F.col("new_value")))
         .select("src_row", "column_name", "old_value", "new_value", "rule")
     )
 
 
+def changed_cells() -> Column:
+    """How many entries a staged row has in the change log."""
+    changed = F.filter(_log_entries(), lambda e: ~e["old_value"].eqNullSafe(e["new_value"]))
+    return F.when(F.col("reason").isNull(), F.size(changed)).otherwise(0)
+
+
 @dataclass(frozen=True)
 class CleanupResult:
     """The three outputs of one cleanup run, all projections of the same stage."""
@@ -150,12 +159,15 @@ class CleanupResult:
     log: DataFrame
 
 
-def cleanup(raw: DataFrame, master: ProductMaster | DataFrame, as_of: str | None = None,
-            bucket_rows: int = DEFAULT_BUCKET_ROWS) -> CleanupResult:
-    stage = build_stage(raw, master, as_of, bucket_rows)
+def outputs(stage: DataFrame) -> CleanupResult:
     return CleanupResult(stage, clean_lines(stage), route_rejects(stage), change_log(stage))
 
 
+def cleanup(raw: DataFrame, master: ProductMaster | DataFrame, as_of: str | None = None) -> CleanupResult:
+    """The cleanup as lazy plans; nothing is written."""
+    return outputs(build_stage(raw, master, as_of))
+
+
 def validate_clean_contract(clean: DataFrame, rejects: DataFrame, master: ProductMaster | DataFrame,
                             statuses: Sequence[str] = rules.STATUSES) -> DataFrame:
     """(constraint, violations) for the output table contract; every count must be 0."""

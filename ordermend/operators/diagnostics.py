@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ordermend.functions import columns as C
 from ordermend.functions import rules
-from ordermend.operators.cleanup import LOGGED_COLUMNS
+from ordermend.operators.cleanup import LOGGED_COLUMNS, changed_cells
 from ordermend.operators.verify import inconsistent_orders, raw_line_total, repeated_clean_groups
 from ordermend.sources.master import ProductMaster, as_master
 
@@ -84,7 +84,7 @@ def _order_outcomes(stage: DataFrame, duplicates_are_lost: bool = False) -> Data
     if not duplicates_are_lost:
         lost = lost & (F.col("reason") != F.lit(rules.REASON_DUPLICATE))
     return stage.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
-        F.count_if(F.col("copy_no") == 1).alias("raw_lines"),
+        F.count_if(~F.col("is_copy")).alias("raw_lines"),
         F.count_if(F.col("reason").isNull()).alias("clean_lines"),
         F.count_if(lost).alias("lost_lines"),
     )
@@ -119,14 +119,13 @@ def changes_by_rule(log: DataFrame) -> DataFrame:
     return per_pair.unionByName(total)
 
 
-def row_outcomes(stage: DataFrame, log: DataFrame) -> DataFrame:
+def row_outcomes(stage: DataFrame) -> DataFrame:
     """Every raw row: clean or rejected, the reason, and how many of its cells were changed."""
-    changed = log.groupBy("src_row").agg(F.count(F.lit(1)).cast("int").alias("_changed"))
-    return stage.select("src_row", "reason").join(changed, "src_row", "left").select(
+    return stage.select(
         "src_row",
         F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("rejected")).alias("outcome"),
         "reason",
-        F.coalesce(F.col("_changed"), F.lit(0)).alias("changed_cells"),
+        changed_cells().alias("changed_cells"),
     )
 
 
@@ -148,17 +147,14 @@ def replay_change_log(raw: DataFrame, clean: DataFrame, log: DataFrame) -> DataF
     ])
 
 
-def quality_by_month(stage: DataFrame, log: DataFrame) -> DataFrame:
+def quality_by_month(stage: DataFrame) -> DataFrame:
     """Per order month (NULL month for unparseable times): rows, duplicates, rejects, changed
     cells and the share of rejected rows."""
-    changed = log.groupBy("src_row").agg(F.count(F.lit(1)).alias("_changed"))
-    rows = stage.select("src_row", "copy_no", "reason", C.month_start("ordered_at").alias("month")).join(
-        changed, "src_row", "left")
-    agg = rows.groupBy("month").agg(
+    agg = stage.groupBy(C.month_start("ordered_at").alias("month")).agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("copy_no") > 1).alias("duplicates"),
+        F.count_if("is_copy").alias("duplicates"),
         F.count_if(F.col("reason").isNotNull()).alias("rejected"),
-        F.coalesce(F.sum("_changed"), F.lit(0)).cast("bigint").alias("changed_cells"),
+        F.sum(changed_cells()).cast("bigint").alias("changed_cells"),
     )
     return agg.select("month", "rows", "duplicates", "rejected", "changed_cells",
                       C.div_round("rejected", "rows", 2, factor=100, in_scale=0, precision=5).alias("rejected_pct"))

@@ -21,6 +21,30 @@ from ordermend.functions import rules
 
 DEFAULT_BUCKET_ROWS = 1 << 20
 
+# A row's key columns in two independent 64-bit hashes.
+ROW_HASHES = ("_row_h1", "_row_h2")
+
+
+def with_row_hashes(df: DataFrame, keys: Sequence[str] = rules.EXPORT_COLUMNS) -> DataFrame:
+    """Add ``ROW_HASHES``, equal for rows that agree on ``keys``. ``xxhash64`` skips NULLs, so the
+    hashes also take in which keys are NULL; a value that moved into a neighbouring column makes
+    another row."""
+    hashed = [*keys, *[F.col(k).isNull() for k in keys]]
+    return df.withColumns({ROW_HASHES[0]: F.xxhash64(*hashed), ROW_HASHES[1]: F.xxhash64(F.lit(1), *hashed)})
+
+
+def repeated_rows(hashed: DataFrame, order_col: str = "src_row") -> DataFrame:
+    """The hashes that several rows share, with the lowest ``order_col`` among them (``_first``).
+    Only hashes move, and the result is small unless most rows are repeated."""
+    return hashed.groupBy(*ROW_HASHES).agg(F.min(order_col).alias("_first"), F.count("*").alias("_n")).where("_n > 1").drop("_n")
+
+
+def mark_copies(hashed: DataFrame, repeated: DataFrame, order_col: str = "src_row", out: str = "is_copy") -> DataFrame:
+    """Add ``out``: whether an equal row with a lower ``order_col`` exists. ``repeated`` comes from
+    ``repeated_rows``. While it is small, Spark sends it to the rows, and these stay where they are."""
+    later = F.coalesce(F.col(order_col) > F.col("_first"), F.lit(False))
+    return hashed.join(repeated, list(ROW_HASHES), "left").withColumn(out, later).drop(*ROW_HASHES, "_first")
+
 
 def number_copies(df: DataFrame, keys: Sequence[str] = rules.EXPORT_COLUMNS,
                   order_col: str = "src_row", out: str = "copy_no",
@@ -38,15 +62,10 @@ def number_copies(df: DataFrame, keys: Sequence[str] = rules.EXPORT_COLUMNS,
     3. the offsets are added to the ranks in a join on the columns that the rows already lie
        by.
 
-    Keys are compared by two independent 64-bit hashes. ``xxhash64`` skips NULLs, so the hashes also
-    take in which keys are NULL; a value that moved into a neighbouring column makes another row.
+    Keys are compared by their hashes (``with_row_hashes``).
     """
-    group, bucket = ["_copy_h1", "_copy_h2"], "_copy_bucket"
-    hashed = [*keys, *[F.col(k).isNull() for k in keys]]
-    keyed = df.withColumns({
-        "_copy_h1": F.xxhash64(*hashed), "_copy_h2": F.xxhash64(F.lit(1), *hashed),
-        bucket: F.call_function("div", F.col(order_col), F.lit(bucket_rows)),
-    })
+    group, bucket = ROW_HASHES, "_copy_bucket"
+    keyed = with_row_hashes(df, keys).withColumn(bucket, F.call_function("div", F.col(order_col), F.lit(bucket_rows)))
     ranked = keyed.withColumn(
         "_copy_local", F.row_number().over(Window.partitionBy(*group, bucket).orderBy(order_col)))
     earlier = Window.partitionBy(*group).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
@@ -80,6 +99,7 @@ def drop_exact_duplicates(raw: DataFrame, keys: Sequence[str] = rules.EXPORT_COL
 
 def mark_duplicates(raw: DataFrame, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
     """(src_row, copy_no) for every raw export row."""
-    return number_copies(raw.select("src_row", *rules.EXPORT_COLUMNS), bucket_rows=bucket_rows).select(
-        "src_row", "copy_no"
-    )
+    # Hashed beforehand, so that no text moves.
+    keys = {f"_key{i}": F.col(h) for i, h in enumerate(ROW_HASHES)}
+    narrow = with_row_hashes(raw).select("src_row", *[c.alias(name) for name, c in keys.items()])
+    return number_copies(narrow, list(keys), bucket_rows=bucket_rows).select("src_row", "copy_no")

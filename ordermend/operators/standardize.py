@@ -53,26 +53,32 @@ def enrich_from_master(df: DataFrame, master: ProductMaster | DataFrame) -> Data
     return joined.withColumn("sku_known", F.col("_m_sku").isNotNull()).drop("_m_sku")
 
 
+def order_votes(df: DataFrame, order_col: str = "order_id", email_col: str = "email_n") -> DataFrame:
+    """The e-mail of each order that has a line without one and whose other lines agree. Reads two
+    columns; the result is small as a rule."""
+    email = F.col(email_col)
+    return (
+        df.where(F.col(order_col).isNotNull()).groupBy(order_col)
+        .agg(F.min(email_col).alias("_lo"), F.max(email_col).alias("_hi"), F.count_if(email.isNull()).alias("_missing"))
+        .where((F.col("_missing") > 0) & (F.col("_lo") == F.col("_hi")))
+        .select(F.concat(F.lit("o"), F.col(order_col)).alias("_vote_key"), F.col("_lo").alias("_vote_email"))
+    )
+
+
 def recover_order_email(df: DataFrame, order_col: str = "order_id", email_col: str = "email_n",
                         out: str = "email_final", flag: str = "email_recovered",
-                        row_col: str = "src_row") -> DataFrame:
+                        row_col: str = "src_row", votes: DataFrame | None = None) -> DataFrame:
     """Fill a missing e-mail from its order when the order's other lines agree on one address.
 
     Votes come from every row of the order (copies and later-rejected rows included); blank
     lines do not vote; rows without an order id never recover; an existing e-mail is never
-    replaced.
+    replaced. ``votes`` may hold the result of ``order_votes`` over the same rows.
 
-    A narrow read of two columns gathers the votes of the orders that have a line without an
-    e-mail. This table is small as a rule and is then sent to the rows; otherwise the rows are
-    spread by their own number where they need no vote, so that none pile up in one task.
+    Spark sends a small table of votes to the rows; otherwise the rows are spread by their own
+    number where they need no vote, so that none pile up in one task.
     """
     order, email = F.col(order_col), F.col(email_col)
-    votes = (
-        df.where(order.isNotNull()).groupBy(order_col)
-        .agg(F.min(email_col).alias("_lo"), F.max(email_col).alias("_hi"), F.count_if(email.isNull()).alias("_missing"))
-        .where((F.col("_missing") > 0) & (F.col("_lo") == F.col("_hi")))
-        .select(F.concat(F.lit("o"), order).alias("_vote_key"), F.col("_lo").alias("_vote_email"))
-    )
+    votes = order_votes(df, order_col, email_col) if votes is None else votes
     key = F.when(order.isNotNull() & email.isNull(), F.concat(F.lit("o"), order)).otherwise(F.col(row_col).cast("string"))
     joined = df.withColumn("_key", key).join(votes, F.col("_key") == F.col("_vote_key"), "left")
     return joined.withColumns({

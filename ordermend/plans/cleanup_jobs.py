@@ -64,16 +64,22 @@ def recover_order_email(spark: SparkSession, data_dir: str) -> DataFrame:
     return N.recover_order_email(N.standardize_order_fields(read_raw(spark, data_dir))).select("src_row", "email_final", "email_recovered")
 
 
+def lazy_cleanup(spark: SparkSession, data_dir: str, as_of: str | None = None) -> CL.CleanupResult:
+    """The cleanup of the export in ``data_dir`` for a single reader, which computes only the columns
+    that it needs."""
+    return CL.outputs(CL.build_stage(read_raw(spark, data_dir), read_master(spark, data_dir), as_of, materialize))
+
+
 def cleanup_result(spark: SparkSession, data_dir: str, as_of: str | None = None,
                    master: ProductMaster | None = None) -> CL.CleanupResult:
-    """The cleanup of the export in ``data_dir``, computed once for everything that reads it."""
-    stage = materialize(CL.build_stage(read_raw(spark, data_dir), master or read_master(spark, data_dir), as_of))
-    return CL.CleanupResult(stage, CL.clean_lines(stage), CL.route_rejects(stage), CL.change_log(stage))
+    """The cleanup of the export in ``data_dir``, computed once for several readers."""
+    master = master or read_master(spark, data_dir)
+    return CL.outputs(materialize(CL.build_stage(read_raw(spark, data_dir), master, as_of, materialize)))
 
 
 def route_rejects(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """(src_row, reason) for every raw row that cannot be repaired."""
-    return cleanup_result(spark, data_dir, as_of).rejects
+    return lazy_cleanup(spark, data_dir, as_of).rejects
 
 
 def validate_clean_contract(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
@@ -109,8 +115,8 @@ def run_cleanup(raw: DataFrame, master: ProductMaster, as_of: str | None = None,
     """
     spark = raw.sparkSession
     store = store or TableStore(spark)
-    stage = materialize(CL.build_stage(raw, master, as_of))
-    clean, rejects, log = CL.clean_lines(stage), CL.route_rejects(stage), CL.change_log(stage)
+    result = CL.outputs(materialize(CL.build_stage(raw, master, as_of, materialize)))
+    clean, rejects, log = result.clean, result.rejects, result.log
     CL.assert_clean_contract(clean, rejects, master)
     run_id = store.new_run()
     store.write(run_id, "sales_lines", clean)
@@ -192,22 +198,22 @@ def unmapped_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_consistency_violations(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """Orders whose clean lines disagree on e-mail, status or time."""
-    return D.order_consistency_violations(cleanup_result(spark, data_dir, as_of).clean)
+    return D.order_consistency_violations(lazy_cleanup(spark, data_dir, as_of).clean)
 
 
 def control_total_differences(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """Clean lines whose total differs from the one recomputed from raw text."""
-    return D.control_total_differences(cleanup_result(spark, data_dir, as_of).clean, read_raw(spark, data_dir))
+    return D.control_total_differences(lazy_cleanup(spark, data_dir, as_of).clean, read_raw(spark, data_dir))
 
 
 def respelled_duplicates(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """Groups of clean lines describing the same sale twice."""
-    return D.respelled_duplicates(cleanup_result(spark, data_dir, as_of).clean)
+    return D.respelled_duplicates(lazy_cleanup(spark, data_dir, as_of).clean)
 
 
 def partially_rejected_orders(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """Orders that lost lines to rejection."""
-    return D.partially_rejected_orders(cleanup_result(spark, data_dir, as_of).stage)
+    return D.partially_rejected_orders(lazy_cleanup(spark, data_dir, as_of).stage)
 
 
 def rejection_impact(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
@@ -218,13 +224,12 @@ def rejection_impact(spark: SparkSession, data_dir: str, as_of: str | None = Non
 
 def changes_by_rule(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """Changed cells per column and rule, with a total."""
-    return D.changes_by_rule(cleanup_result(spark, data_dir, as_of).log)
+    return D.changes_by_rule(lazy_cleanup(spark, data_dir, as_of).log)
 
 
 def row_outcomes(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """Every raw row with its outcome, reason and number of changed cells."""
-    r = cleanup_result(spark, data_dir, as_of)
-    return D.row_outcomes(r.stage, r.log)
+    return D.row_outcomes(lazy_cleanup(spark, data_dir, as_of).stage)
 
 
 def replay_change_log(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
@@ -235,13 +240,12 @@ def replay_change_log(spark: SparkSession, data_dir: str, as_of: str | None = No
 
 def quality_by_month(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """Rows, duplicates, rejects and changed cells per order month."""
-    r = cleanup_result(spark, data_dir, as_of)
-    return D.quality_by_month(r.stage, r.log)
+    return D.quality_by_month(lazy_cleanup(spark, data_dir, as_of).stage)
 
 
 def rejects_by_reason_month(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """Rejected rows per order month and reason."""
-    return D.rejects_by_reason_month(cleanup_result(spark, data_dir, as_of).stage)
+    return D.rejects_by_reason_month(lazy_cleanup(spark, data_dir, as_of).stage)
 
 
 def implausible_quantities(spark: SparkSession, data_dir: str, as_of: str | None = None, factor: int = 100) -> DataFrame:
@@ -251,7 +255,7 @@ def implausible_quantities(spark: SparkSession, data_dir: str, as_of: str | None
 
 def revenue_bridge(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """The value of the raw export, step by step down to the reported revenue."""
-    return D.revenue_bridge(cleanup_result(spark, data_dir, as_of).stage)
+    return D.revenue_bridge(lazy_cleanup(spark, data_dir, as_of).stage)
 
 
 def profile_text_formats(spark: SparkSession, data_dir: str) -> DataFrame:

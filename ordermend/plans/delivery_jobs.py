@@ -10,7 +10,7 @@ from ordermend.operators import cleanup as CL
 from ordermend.operators import diagnostics as D
 from ordermend.operators import reports as R
 from ordermend.execution import materialize
-from ordermend.plans.cleanup_jobs import cleanup_result, run_cleanup
+from ordermend.plans.cleanup_jobs import lazy_cleanup, run_cleanup
 from ordermend.plans.report_jobs import publish
 from ordermend.plans.runtime import read_master, read_raw, read_table
 from ordermend.sources import export_files as X
@@ -88,6 +88,6 @@ def merge_delivery(spark: SparkSession, data_dir: str, as_of: str | None = None,
     last = raw.agg(F.max("src_row")).first()[0] or 0
     delivered = store.read(RAW_TABLE, load_run).withColumn("src_row", F.col("src_row") + last)
     run = run_cleanup(raw.unionByName(delivered), read_master(spark, data_dir), as_of, store)
-    before = R.monthly_kpis(R.valid_sales(cleanup_result(spark, data_dir, as_of).clean))
+    before = R.monthly_kpis(R.valid_sales(lazy_cleanup(spark, data_dir, as_of).clean))
     after = publish(materialize(R.monthly_kpis(R.valid_sales(run.table("sales_lines")))), "monthly_kpis")
     return R.monthly_changes(before, after)

@@ -1,8 +1,8 @@
 """Report jobs: publish the revenue reports over clean lines under their names.
 
-Single-report jobs plan the cleanup and the report as one lazy query. ``build_reports``
-computes the clean lines once (checkpointed when the cluster names a checkpoint folder) and
-publishes all seven reports over them, then returns the headline numbers.
+Single-report jobs plan the cleanup and the report as one lazy query. ``build_reports`` stores
+the clean lines once and publishes all seven reports over them, then returns the headline
+numbers.
 """
 
 from __future__ import annotations
@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermend.operators import reports as R
-from ordermend.plans.cleanup_jobs import cleanup_result
+from ordermend.operators.cleanup import cleanup
+from ordermend.plans.cleanup_jobs import lazy_cleanup
+from ordermend.plans.runtime import read_master, read_raw
 from ordermend.sources.store import TableStore
 from ordermend.execution import materialize
 
@@ -19,7 +21,7 @@ REPORT_NAMES = ("valid_sales", "monthly_kpis", "category_sales", "product_rankin
 
 
 def _clean(spark: SparkSession, data_dir: str, as_of: str | None) -> DataFrame:
-    return cleanup_result(spark, data_dir, as_of).clean
+    return lazy_cleanup(spark, data_dir, as_of).clean
 
 
 def publish(df: DataFrame, name: str) -> DataFrame:
@@ -73,7 +75,8 @@ def monthly_kpis(spark: SparkSession, data_dir: str, as_of: str | None = None) -
 
 def clean_monthly_revenue(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """Monthly KPIs straight from the raw export, cleaned in memory; nothing is written."""
-    return R.monthly_kpis(R.valid_sales(_clean(spark, data_dir, as_of)))
+    clean = cleanup(read_raw(spark, data_dir), read_master(spark, data_dir), as_of).clean
+    return R.monthly_kpis(R.valid_sales(clean))
 
 
 def category_sales(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
@@ -109,7 +112,7 @@ def customer_retention(spark: SparkSession, data_dir: str, as_of: str | None = N
 
 def report_highlights(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """First and last month and the largest category and country by revenue share."""
-    valid = R.valid_sales(_clean(spark, data_dir, as_of))
+    valid = R.valid_sales(materialize(_clean(spark, data_dir, as_of)))
     return R.report_highlights(R.monthly_kpis(valid), R.category_sales(valid), R.country_sales(valid))
 
 

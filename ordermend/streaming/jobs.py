@@ -4,9 +4,9 @@ Each job reads a streaming DataFrame, keeps its progress in a Spark checkpoint f
 results in a ``BatchLedger``, so it can be stopped and restarted at any point without losing
 or repeating work. After the whole input has arrived the results equal the batch jobs'.
 
-* Audit: the fourteen row-local checks are a running streaming aggregate; exact repeats are
-  found with Spark's keyed deduplication state (a row is a later copy when its twelve columns
-  were seen before, which matches numbering copies by ``src_row`` for input in row order).
+* Audit: each micro-batch adds its flagged rows to a stored table and writes a new report of all
+  rows so far. Copies are found in a stored index of row hashes, which no row leaves, so a copy is
+  recognized however late it comes. Input must arrive in the order of ``src_row``.
 * File loading: whole files per micro-batch; kept rows are numbered after those already
   loaded, so a file never straddles two ``src_row`` ranges.
 * Cleanup and monthly KPIs: each micro-batch is appended to the accumulated raw rows and only
@@ -23,13 +23,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ordermend.execution import materialize
-from ordermend.functions import columns as C
 from ordermend.functions import rules
 from ordermend.operators import audit as A
 from ordermend.operators import cleanup as CL
 from ordermend.operators import reports as R
+from ordermend.operators.duplicates import ROW_HASHES, mark_copies
 from ordermend.sources import export_files as X
 from ordermend.sources.master import ProductMaster
+from ordermend.sources.row_index import RowIndex
 from ordermend.streaming.ledger import BatchLedger
 
 RAW_DDL = "src_row bigint, " + ", ".join(f"{c} string" for c in rules.EXPORT_COLUMNS)
@@ -45,67 +46,67 @@ MONTHLY_DDL = ("month date, revenue decimal(22,2), orders bigint, units bigint,
 
 # ----------------------------------------------------------------------------- audit
 
-def _row_checks(master: ProductMaster, as_of: str | None):
-    checks = [c for c in A.audit_checks(as_of) if c.number != 2]
-    lookup = master.df.where(F.col("sku") != F.lit("")).select(
-        F.col("sku").alias("_m_sku"), F.col("product_name").alias("master_name"))
-    return checks, lookup
+REPORT_DDL = "check_no int, check_name string, rows_affected bigint, pct_of_rows decimal(5,2)"
+FLAGGED_DDL = "src_row bigint, check_no int"
+INDEX_BUCKETS = 64
+# Every so many micro-batches the index is written anew, which joins the files added since.
+BATCHES_PER_INDEX = 64
 
 
 def start_stream_audit(raw_stream: DataFrame, master: ProductMaster, state_dir: str, as_of: str | None = None,
-                       trigger: dict | None = None) -> list[StreamingQuery]:
-    """Start the two streaming queries that keep the audit counts current.
+                       trigger: dict | None = None, buckets: int = INDEX_BUCKETS,
+                       batches_per_index: int = BATCHES_PER_INDEX) -> StreamingQuery:
+    """Start the streaming query that keeps the audit counts and the rows behind them current.
 
-    ``state_dir`` holds their checkpoints and results; restarting with the same folder
-    resumes where they stopped.
+    ``state_dir`` holds its checkpoint and results; restarting with the same folder resumes
+    where it stopped. A row's flags are final once its micro-batch is done.
     """
     spark = raw_stream.sparkSession
     ledger = BatchLedger(spark, f"{state_dir}/results")
-    checks, lookup = _row_checks(master, as_of)
-    src = (raw_stream.join(lookup, F.col("sku") == F.col("_m_sku"), "left")
-           .withColumn("sku_known", F.col("_m_sku").isNotNull())
-           .withColumn("ordered_at", C.parse_order_time("order_date")))
-    counts = src.agg(*[F.count_if(F.coalesce(c.predicate, F.lit(False))).alias(f"c{c.number}") for c in checks])
 
-    def save_counts(df: DataFrame, batch_id: int) -> None:
+    def audit(batch: DataFrame, batch_id: int) -> None:
         if ledger.committed(batch_id):
             return
-        attempt = ledger.new_attempt()
-        ledger.write("row_checks", batch_id, attempt, df.coalesce(1))
-        ledger.commit(batch_id, attempt, ["row_checks"])
-
-    keys = list(rules.EXPORT_COLUMNS)
-    firsts = raw_stream.select(*keys).dropDuplicates(keys)
-    distinct_ledger = BatchLedger(spark, f"{state_dir}/distinct")
+        attempt, tables = ledger.new_attempt(), ["flagged", "report"]
+        last = ledger.last("index")
+        index = RowIndex(spark, ledger.path("index", last["batch_id"], last["attempt"]) if last else
+                         ledger.path("index", batch_id, attempt), buckets)
+        rows = materialize(A.row_flags(batch, master, as_of))
+        seen = materialize(index.first_seen(rows))
+        repeated = seen.where("repeated").select(*ROW_HASHES, "_first")
+        ledger.write("flagged", batch_id, attempt, A.flagged_rows(mark_copies(rows, repeated)))
+
+        # A batch that is repeated after a failure finds its own rows in the index, at their own src_row.
+        new = seen.where("NOT known")
+        if last and batch_id - last["batch_id"] >= batches_per_index:
+            known, index = index.table(), RowIndex(spark, ledger.path("index", batch_id, attempt), buckets)
+            new = new.select(*ROW_HASHES, "_first").unionByName(known)
+            last = None
+        index.add(new)
+        if not last:
+            tables.append("index")
+
+        flagged = spark.read.schema(FLAGGED_DDL).parquet(ledger.path("flagged", batch_id, attempt))
+        counts = (flagged.groupBy("check_no").agg(F.count("*").alias("rows_affected"))
+                  .unionByName(rows.agg(F.lit(1).alias("check_no"), F.count("*").alias("rows_affected")))
+                  .unionByName(ledger.read_last("report", REPORT_DDL).select("check_no", "rows_affected")))
+        total = counts.agg(*[F.coalesce(F.sum(F.when(F.col("check_no") == c.number, F.col("rows_affected"))), F.lit(0)).alias(f"c{c.number}")
+                             for c in A.audit_checks()])
+        ledger.write("report", batch_id, attempt, A.as_report(total))
+        ledger.commit(batch_id, attempt, tables)
+
+    return (raw_stream.writeStream.foreachBatch(audit).option("checkpointLocation", f"{state_dir}/checkpoints/audit")
+            .trigger(**(trigger or {"availableNow": True})).start())
 
-    def save_distinct(df: DataFrame, batch_id: int) -> None:
-        if distinct_ledger.committed(batch_id):
-            return
-        attempt = distinct_ledger.new_attempt()
-        n = df.count()
-        distinct_ledger.commit(batch_id, attempt, ["distinct"], {"new_rows": n})
 
-    trigger = trigger or {"availableNow": True}
-    q1 = (counts.writeStream.outputMode("complete").foreachBatch(save_counts)
-          .option("checkpointLocation", f"{state_dir}/checkpoints/row_checks").trigger(**trigger).start())
-    q2 = (firsts.writeStream.outputMode("append").foreachBatch(save_distinct)
-          .option("checkpointLocation", f"{state_dir}/checkpoints/distinct").trigger(**trigger).start())
-    return [q1, q2]
+def stream_audit_result(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The fifteen audit rows over everything that has arrived."""
+    return BatchLedger(spark, f"{state_dir}/results").read_last("report", REPORT_DDL)
 
 
-def stream_audit_result(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The fifteen audit rows as of the latest committed batches of both queries."""
-    checks = A.audit_checks()
-    names = {c.number: c.name for c in checks}
-    counts_ddl = ", ".join(f"c{n} bigint" for n in names if n != 2)
-    row = BatchLedger(spark, f"{state_dir}/results").read_last("row_checks", counts_ddl)
-    distinct_rows = sum(r["new_rows"] for r in BatchLedger(spark, f"{state_dir}/distinct").entries("distinct"))
-    wide = row.withColumn("c2", F.col("c1") - F.lit(distinct_rows))
-    entries = [(n, names[n], F.col(f"c{n}")) for n in sorted(names)]
-    out = wide.select(C.unpivot_rows(entries, ["check_no", "check_name", "rows_affected"]), F.col("c1").alias("_t"))
-    return out.select(
-        F.col("check_no").cast("int"), "check_name", F.col("rows_affected").cast("bigint"),
-        C.div_round("rows_affected", "_t", 2, factor=100, in_scale=0, precision=5).alias("pct_of_rows"))
+def stream_flagged_rows(spark: SparkSession, state_dir: str) -> DataFrame:
+    """(src_row, check_no) for every row that has arrived and every check that counts it."""
+    return BatchLedger(spark, f"{state_dir}/results").read_all("flagged", FLAGGED_DDL)
 
 
 # ----------------------------------------------------------------------------- file loading
@@ -180,7 +181,7 @@ def start_stream_cleanup(raw_stream: DataFrame, master: ProductMaster, state_dir
         written = ledger.read_written("raw", batch_id, attempt, raw_counts, RAW_DDL + b_ddl)
         history = ledger.read_buckets("raw", RAW_DDL + b_ddl, touched, latest=False).unionByName(written)
         rows = _affected(history, written.select("order_id").distinct()).drop("_b")
-        stage = materialize(CL.build_stage(rows, master, as_of).withColumn("_b", order_bucket(buckets)))
+        stage = materialize(CL.build_stage(rows, master, as_of, materialize).withColumn("_b", order_bucket(buckets)))
         recomputed = stage.select("src_row")
         bucket_of = stage.select(F.col("src_row").alias("_s_row"), "_b")
         fresh = {

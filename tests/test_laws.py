@@ -55,7 +55,7 @@ def test_replaying_the_log_reproduces_clean_text(setup):
 
 def test_row_outcomes_and_diagnostics_match_checks(spark, setup):
     _, raw, r = setup
-    outcomes = D.row_outcomes(r.stage, r.log)
+    outcomes = D.row_outcomes(r.stage)
     assert outcomes.count() == raw.count()
     assert outcomes.where("outcome = 'clean'").count() == r.clean.count()
     checks = {x["check_no"]: x["violations"] for x in
@@ -88,7 +88,7 @@ def test_results_do_not_depend_on_partitioning(spark):
 
 def test_quality_by_month_adds_up(setup):
     _, raw, r = setup
-    q = D.quality_by_month(r.stage, r.log).agg(
+    q = D.quality_by_month(r.stage).agg(
         F.sum("rows").alias("rows"), F.sum("rejected").alias("rejected"), F.sum("changed_cells").alias("cells")).first()
     assert q["rows"] == raw.count()
     assert q["rejected"] == r.rejects.count()

@@ -1,10 +1,16 @@
 """Plan checks: the main jobs stay inside the JVM (no Python evaluation of rows) and publish
 tables in one run."""
 
+import glob
+
 import pytest
 
 from conftest import data_dir
+from ordermend.operators.cleanup import cleanup
+from ordermend.operators.duplicates import with_row_hashes
 from ordermend.plans import cleanup_jobs, delivery_jobs, report_jobs
+from ordermend.plans.runtime import read_master, read_raw
+from ordermend.sources.row_index import RowIndex
 from ordermend.sources.store import TableStore
 
 JOBS = [cleanup_jobs.audit_export, cleanup_jobs.route_rejects, cleanup_jobs.row_outcomes,
@@ -26,3 +32,41 @@ def test_store_reports_publishes_one_run(spark, tmp_path):
                            "customer_summary", "customer_segments", "headline_metrics"}
     assert stored["headline_metrics"] == 11
     assert store.read("monthly_kpis").count() == stored["monthly_kpis"]
+
+
+def executed(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_cleanup_reads_the_export_three_times_at_most(spark):
+    plan = executed(cleanup(read_raw(spark, data_dir("sf0.001")), read_master(spark, data_dir("sf0.001"))).stage)
+    assert plan.count("sales_export.parquet") <= 3
+
+
+def test_large_lookups_do_not_change_the_scans(spark):
+    """Without broadcasts the cleanup still reads the export three times at most."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        stage = cleanup(read_raw(spark, data_dir("sf0.001")), read_master(spark, data_dir("sf0.001"))).stage
+        assert executed(stage).count("sales_export.parquet") <= 3
+        assert stage.count() == read_raw(spark, data_dir("sf0.001")).count()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_monthly_revenue_writes_nothing(spark):
+    def files():
+        folders = (spark.sparkContext.getCheckpointDir() or "", spark.conf.get("spark.ordermend.outputDir"))
+        return sorted(f for folder in folders for f in glob.glob(folder.removeprefix("file:") + "/**", recursive=True))
+
+    before = files()
+    assert report_jobs.clean_monthly_revenue(spark, data_dir("sf0.001")).count() > 0
+    assert files() == before
+
+
+def test_index_join_moves_only_new_rows(spark, tmp_path):
+    index = RowIndex(spark, str(tmp_path / "index"), 4)
+    hashed = with_row_hashes(read_raw(spark, data_dir("sf0.001")))
+    index.add(index.first_seen(hashed))
+    scan = next(line for line in executed(index.first_seen(hashed)).splitlines() if "row_index_" in line)
+    assert "Bucketed: true" in scan
