@@ -13,6 +13,7 @@ from ordermend.operators import reports as R
 from ordermend.operators.cleanup import cleanup
 from ordermend.plans.cleanup_jobs import lazy_cleanup
 from ordermend.plans.runtime import read_master, read_raw
+from ordermend.sources.sales_cube import SalesCube, with_all_periods
 from ordermend.sources.store import TableStore
 from ordermend.execution import materialize
 
@@ -139,3 +140,12 @@ def store_reports(spark: SparkSession, data_dir: str, as_of: str | None = None,
     store.write(run_id, "headline_metrics", R.headline_metrics(clean, reports))
     store.commit(run_id, [*reports, "headline_metrics"])
     return store.manifest(run_id)
+
+
+def sales_by_period(spark: SparkSession, data_dir: str, as_of: str | None = None, store: TableStore | None = None) -> DataFrame:
+    """Revenue, units and exact numbers of orders and customers per month, quarter, year and in all, by
+    country and for all countries (``area``). The lines are read once, for all periods together."""
+    store = store or TableStore(spark)
+    cube = SalesCube(spark, f"{store.root}/sales_cube/run={store.new_run()}")
+    cube.add(R.valid_sales(_clean(spark, data_dir, as_of)), 0)
+    return cube.totals(["period", "period_start", "area"], with_all_periods)
