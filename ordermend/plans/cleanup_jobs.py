@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermend.operators import audit as A
 from ordermend.operators import cleanup as CL
+from ordermend.operators import column_rules as P
 from ordermend.operators import diagnostics as D
 from ordermend.operators import duplicates as DU
+from ordermend.operators import matching as M
 from ordermend.operators import standardize as N
 from ordermend.operators.reports import valid_sales
 from ordermend.operators.verify import verification_report
@@ -261,3 +263,13 @@ def revenue_bridge(spark: SparkSession, data_dir: str, as_of: str | None = None)
 def profile_text_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text formats in each column of the raw export."""
     return D.profile_text_formats(read_raw(spark, data_dir))
+
+
+def suggest_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest standard value for each unknown status, country and product code."""
+    return M.suggest_mappings(read_raw(spark, data_dir), read_master(spark, data_dir))
+
+
+def find_column_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each column of the export determines each other one."""
+    return P.find_column_rules(read_raw(spark, data_dir))

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermend.operators import reports as R
 from ordermend.operators.cleanup import cleanup
+from ordermend.operators.column_rules import price_level_shifts as price_shifts
+from ordermend.operators.matching import linked_customers as link_customers
 from ordermend.plans.cleanup_jobs import lazy_cleanup
 from ordermend.plans.runtime import read_master, read_raw
 from ordermend.sources.sales_cube import SalesCube, with_all_periods
@@ -149,3 +151,13 @@ def sales_by_period(spark: SparkSession, data_dir: str, as_of: str | None = None
     cube = SalesCube(spark, f"{store.root}/sales_cube/run={store.new_run()}")
     cube.add(R.valid_sales(_clean(spark, data_dir, as_of)), 0)
     return cube.totals(["period", "period_start", "area"], with_all_periods)
+
+
+def linked_customers(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
+    """Customers who appear under several spellings of their e-mail address."""
+    return link_customers(materialize(R.valid_sales(_clean(spark, data_dir, as_of)).select("customer_email", "customer_name", "order_id")))
+
+
+def price_level_shifts(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
+    """How far the prices of each month and country depart from their usual level."""
+    return price_shifts(R.valid_sales(_clean(spark, data_dir, as_of)), read_master(spark, data_dir))
