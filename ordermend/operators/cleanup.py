@@ -89,24 +89,29 @@ def route_rejects(stage: DataFrame) -> DataFrame:
     return stage.where(F.col("reason").isNotNull()).select("src_row", "reason")
 
 
-def clean_lines(stage: DataFrame) -> DataFrame:
-    """The typed clean lines of every row without a reason; line_total is exact."""
-    return stage.where(F.col("reason").isNull()).select(
-        "src_row",
-        "order_id",
-        "ordered_at",
+def clean_values() -> list[Column]:
+    """The columns of a clean line, from those of a staged row; line_total is exact."""
+    return [
+        F.col("src_row"),
+        F.col("order_id"),
+        F.col("ordered_at"),
         F.col("status_n").alias("status"),
         F.col("email_final").alias("customer_email"),
         F.col("name_n").alias("customer_name"),
         F.col("country_n").alias("country"),
         F.col("city_n").alias("city"),
-        "sku",
+        F.col("sku"),
         F.col("master_name").alias("product_name"),
         F.col("master_category").alias("category"),
         F.col("qty_n").alias("quantity"),
         F.col("price_n").alias("unit_price"),
         (F.col("qty_n") * F.col("price_n")).cast("decimal(12,2)").alias("line_total"),
-    )
+    ]
+
+
+def clean_lines(stage: DataFrame) -> DataFrame:
+    """The typed clean lines of every row without a reason."""
+    return stage.where(F.col("reason").isNull()).select(*clean_values())
 
 
 def _log_entry(name: str, old: Column, new: Column, rule: Column) -> Column:

@@ -18,6 +18,8 @@ from ordermend.operators import diagnostics as D
 from ordermend.operators import duplicates as DU
 from ordermend.operators import matching as M
 from ordermend.operators import standardize as N
+from ordermend.operators import baskets as B
+from ordermend.operators.recovery import recover_rejects as recover
 from ordermend.operators.reports import valid_sales
 from ordermend.operators.verify import verification_report
 from ordermend.execution import materialize
@@ -26,6 +28,7 @@ from ordermend.sources.export import export_counts as count_export
 from ordermend.sources.master import ProductMaster
 from ordermend.sources.store import TableStore
 
+ORDER_TABLES = ["sales_customers", "sales_orders", "sales_order_lines"]
 CLEANUP_TABLES = ["sales_lines", "rejects", "change_log"]
 
 
@@ -273,3 +276,28 @@ def suggest_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_column_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each column of the export determines each other one."""
     return P.find_column_rules(read_raw(spark, data_dir))
+
+
+def recover_rejects(spark: SparkSession, data_dir: str, as_of: str | None = None, store: TableStore | None = None) -> DataFrame:
+    """Win back rejected lines whose product, country or order the rest of the data reveals, and store
+    them for review as ``recovered_lines``. Stored clean lines and rejects stay as they are."""
+    store, master = store or TableStore(spark), read_master(spark, data_dir)
+    run_id = store.new_run()
+    store.write(run_id, "recovered_lines", recover(cleanup_result(spark, data_dir, as_of, master).stage, master, as_of))
+    store.commit(run_id, ["recovered_lines"])
+    store.publish(run_id, ["recovered_lines"])
+    return store.read("recovered_lines", run_id)
+
+
+def normalize_export(spark: SparkSession, data_dir: str, as_of: str | None = None, store: TableStore | None = None) -> DataFrame:
+    """Store the clean export as linked tables of customers, orders and order lines, and return the
+    orders. A rerun replaces all three."""
+    store, result = store or TableStore(spark), cleanup_result(spark, data_dir, as_of)
+    run_id = store.new_run()
+    store.write(run_id, "sales_orders", B.normalized_orders(result.clean, result.stage))
+    orders = store.read("sales_orders", run_id)
+    store.write(run_id, "sales_customers", B.order_customers(orders, result.clean))
+    store.write(run_id, "sales_order_lines", result.clean.select("src_row", "order_id", "sku", "city", "quantity", "unit_price", "line_total"))
+    store.commit(run_id, ORDER_TABLES)
+    store.publish(run_id, ORDER_TABLES)
+    return orders

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermend.operators import reports as R
+from ordermend.operators.baskets import bought_together as pair_products
 from ordermend.operators.cleanup import cleanup
 from ordermend.operators.column_rules import price_level_shifts as price_shifts
 from ordermend.operators.matching import linked_customers as link_customers
@@ -161,3 +162,8 @@ def linked_customers(spark: SparkSession, data_dir: str, as_of: str | None = Non
 def price_level_shifts(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """How far the prices of each month and country depart from their usual level."""
     return price_shifts(R.valid_sales(_clean(spark, data_dir, as_of)), read_master(spark, data_dir))
+
+
+def bought_together(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
+    """Pairs of products in the same order, and how much more often than by chance they occur."""
+    return pair_products(materialize(R.valid_sales(_clean(spark, data_dir, as_of)).select("order_id", "sku")))
