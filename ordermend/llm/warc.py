@@ -68,6 +68,15 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
         "compression", "gzip").text(folder)
 
 
+# No record or payload is longer; a page may quote any number.
+MAX_BYTES = (1 << 62) - 1
+
+
+def stated_bytes(digits: bytes) -> int | None:
+    """A length that a header states, or None if it is no number of bytes."""
+    return int(digits) if re.fullmatch(rb"[0-9]{1,19}", digits) and int(digits) <= MAX_BYTES else None
+
+
 HEADERS = re.compile(rb"([A-Za-z-]+):[ \t]*([^\r\n]*)")
 CANDIDATES = ("file string, at bigint, next bigint, record_type string, page_id string, refers_to string, "
               "payload_bytes bigint, payload_digest string")
@@ -80,19 +89,19 @@ class Candidate:
         self.file, self.at = file, at
         head, found, block = piece.partition(END.encode())
         fields = {k.lower(): v for k, v in HEADERS.findall(head)}
-        length = fields.get(b"content-length", b"")
+        length = stated_bytes(fields.get(b"content-length", b""))
         http, payload_found, _ = block.partition(END.encode())
-        self.valid = bool(found and payload_found and length.isdigit() and b"warc-type" in fields)
+        self.valid = bool(found and payload_found and length is not None and b"warc-type" in fields)
         if not self.valid:
             return
         begins = at + len(MAGIC) + len(head) + len(END)
-        self.next = begins + int(length) + len(END)
+        self.next = begins + length + len(END)
         self.payload_at = begins + len(http) + len(END)
         self.kind = fields[b"warc-type"].decode("latin-1")
         name = lambda key: fields.get(key, b"").decode("latin-1").removeprefix("<urn:page:").removesuffix(">") or None
         self.page, self.refers_to = name(b"warc-record-id"), name(b"warc-refers-to")
         self.stated = (fields.get(b"warc-payload-digest", b"").decode("latin-1").removeprefix("sha256:"),
-                       int(dict(HEADERS.findall(http)).get(b"Content-Length", b"0")))
+                       stated_bytes(dict(HEADERS.findall(http)).get(b"Content-Length", b"")) or 0)
         self.digest = hashlib.sha256()
 
     def read(self, at: int, data: bytes) -> None:

@@ -162,6 +162,8 @@ def test_shards_are_even(spark):
 def test_archives_with_record_marks_inside_payloads(spark):
     fake = "WARC/1.1\r\nWARC-Type: response\r\nContent-Length: 24\r\n\r\nHTTP/1.1 200 OK\r\n\r\nabcde\r\n\r\n"
     html = [None, "", "small", "small", "é" * 80, "é" * 80, fake * 3, "x" * 200 + fake, "WARC/1.1\r\n" * 20]
+    html += [fake.replace("24", size) for size in ("9" * 20, "", "-1", "many", "²", "0" * 30)]
+    html += [fake.replace("OK\r\n", f"OK\r\nContent-Length: {size}\r\n").replace("response", kind) for size in ("x", "9" * 40) for kind in ("response", "revisit")]
     pages = spark.createDataFrame([(i, "http://a.example/\r\nx", h, "z") for i, h in enumerate(html)], "page_id long, url string, html string, digest string")
     folder = shared_folder(spark)
     warc.write_archives(pages.coalesce(2), folder)
