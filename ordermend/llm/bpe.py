@@ -29,6 +29,18 @@ WORD_END = "</w>"
 CONTROLS = re.compile("[\x1c-\x1f]")
 UNICODE_SPACE = re.compile("[^\\S\x1c-\x1f]+")
 
+# Letters and numbers of Unicode 16.0, which the tokenizer knows and Python's own tables do not.
+UNICODE_16 = (
+    (0x1C89, 0x1C8A), (0xA7CB, 0xA7CD), (0xA7DA, 0xA7DC), (0x105C0, 0x105F3), (0x10D40, 0x10D65), (0x10D6F, 0x10D85), (0x10EC2, 0x10EC4),
+    (0x11380, 0x11389), (0x1138B, 0x1138B), (0x1138E, 0x1138E), (0x11390, 0x113B5), (0x113B7, 0x113B7), (0x113D1, 0x113D1), (0x113D3, 0x113D3),
+    (0x116D0, 0x116E3), (0x11BC0, 0x11BE0), (0x11BF0, 0x11BF9), (0x11DE0, 0x11DE9), (0x1246F, 0x1246F), (0x12475, 0x1247F), (0x12550, 0x12686),
+    (0x13460, 0x143FA), (0x16100, 0x1611D), (0x16130, 0x16139), (0x16D40, 0x16D6C), (0x16D70, 0x16D79), (0x16FF4, 0x16FF6), (0x18CFF, 0x18CFF),
+    (0x1CCF0, 0x1CCF9), (0x1E5D0, 0x1E5ED), (0x1E5F0, 0x1E5FA))
+# Small letters of capitals that came with Unicode 16.0 and 17.0.
+SMALL_LETTERS = {
+    0x1C89: 0x1C8A, 0xA7CB: 0x0264, 0xA7CC: 0xA7CD, 0xA7CE: 0xA7CF, 0xA7D2: 0xA7D3, 0xA7D4: 0xA7D5, 0xA7DA: 0xA7DB, 0xA7DC: 0x019B,
+    **{c: c + 0x20 for c in range(0x10D50, 0x10D66)}, **{c: c + 0x1B for c in range(0x16EA0, 0x16EB9)}}
+
 # Distinct words that a worker remembers, in each of two generations, and the longest of them.
 REMEMBERED_WORDS = 400_000
 REMEMBERED_LENGTH = 64
@@ -41,6 +53,11 @@ def byte_symbols() -> list[str]:
     return [chr(b) if b in plain else chr(next(others)) for b in range(256)]
 
 
+def is_later(letter: str) -> bool:
+    """Whether a character came after Unicode 16.0; the tokenizer takes it for a sign."""
+    return unicodedata.category(letter) == "Cn" and not any(first <= ord(letter) <= last for first, last in UNICODE_16)
+
+
 class WordBpe:
     """A tokenizer whose words end in ``</w>``, read from the JSON text of its file.
 
@@ -87,9 +104,17 @@ class WordBpe:
                 heappush(queue, (ranks[pair], h, pair))
         return [self.ids[s] for s in symbols if s is not None]
 
+    def split(self, word: str) -> list[str]:
+        """The pieces of a word that are encoded by themselves: letters, single digits or signs."""
+        if word.isascii():
+            return self.pieces.findall(word)
+        word = word.translate(SMALL_LETTERS)
+        shape = "".join("\N{REPLACEMENT CHARACTER}" if is_later(c) else c for c in word)
+        return [word[slice(*m.span())] for m in self.pieces.finditer(shape)]
+
     def word(self, word: str) -> tuple[int, ...]:
         """The ids of what stands between two spaces; recent words are remembered."""
-        found = self.older.get(word) or tuple(chain.from_iterable(map(self.merge, self.pieces.findall(word))))
+        found = self.older.get(word) or tuple(chain.from_iterable(map(self.merge, self.split(word))))
         if len(word) <= REMEMBERED_LENGTH:
             if len(self.recent) >= REMEMBERED_WORDS:
                 self.recent, self.older = {}, self.recent
