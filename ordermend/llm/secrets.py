@@ -4,7 +4,7 @@ Known forms are values assigned to telling names, access keys and long hexadecim
 battery of randomness tests then looks at every other long run of encoding characters. Each
 candidate's alphabet is inferred, and its symbols must pass a chi-squared test of uniformity,
 a runs test and a serial-correlation test. Passing is weak evidence for a short string, so a
-candidate also needs a small probability that ordinary text of its length looks as even, and a
+candidate also needs a small probability that ordinary text of its length looks as even and mixed, and a
 false-discovery procedure weighted by length decides among the candidates of a document.
 """
 
@@ -45,6 +45,10 @@ SYMBOLS = [(name, {c: i for i, c in enumerate(alphabet)}, share) for name, alpha
 # Sums of squared and cubed letter frequencies of ordinary text.
 SQUARES, CUBES = 0.065, 0.0058
 
+# How often a symbol is of another kind than the one before it in names and numbers put together.
+CHANGES = 0.2
+KIND_CHANGE = re.compile(r"(?<=[a-z])[^a-z]|(?<=[A-Z])[^A-Za-z]|(?<=[^A-Za-z])[A-Za-z]")
+
 
 class Span(NamedTuple):
     kind: str
@@ -98,7 +102,14 @@ def test_randomness(token: str) -> Evidence | None:
     # Ordinary text repeats its frequent letters, the more visibly the longer it is.
     usual = n + n * (n - 1) * SQUARES
     deviation = math.sqrt(4 * n ** 3 * (CUBES - SQUARES ** 2) + 2 * n * n * SQUARES)
-    ordinary_p = share ** n * normal_tail((usual - squares) / deviation)
+    even_p = share ** n * normal_tail((usual - squares) / deviation)
+    # Ordinary text also keeps to one kind of symbol for a while: capitals, small letters or digits. A
+    # capital that begins a word counts once.
+    changes = sum(1 for _ in KIND_CHANGE.finditer(body))
+    mixed_p = normal_tail((changes - (n - 1) * CHANGES) / math.sqrt((n - 1) * CHANGES * (1 - CHANGES)))
+    # How often the product of two independent such values is as small.
+    both = max(even_p * mixed_p, 1e-300)
+    ordinary_p = both * (1 - math.log(both))
     return Evidence(name, min(1.0, 3 * min(uniform_p, runs_p, serial_p)), ordinary_p)
 
 
