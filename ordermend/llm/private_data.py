@@ -3,7 +3,7 @@
 E-mail addresses, IP addresses, payment cards and phone numbers in their known forms are the
 seeds. The words before a seed are a pattern. Patterns and the strings they precede form a
 graph, on which confidence spreads for some rounds: a pattern is as trustworthy as the strings
-it precedes, a string as the patterns that precede it. Strings that patterns of high confidence
+it precedes, and a string, where a pattern is judged, as the other patterns that precede it. Strings that patterns of high confidence
 precede are reported too, in whatever form they come.
 
 All of it runs on built-in functions. The regular expressions only use possessive repeats, so
@@ -59,9 +59,15 @@ def is_valid(kind: Column, value: Column) -> Column:
         .otherwise(True))
 
 
+def last_words(text: Column) -> Column:
+    """The last two words of ``text``, whole, in lower case and with one space between; nothing if there
+    are fewer."""
+    return F.lower(F.regexp_replace(F.regexp_extract(text, r"(?<!\S)(\S++\s++\S++)\s*+$", 1), r"\s++", " "))
+
+
 def matches(docs: DataFrame) -> DataFrame:
     """Every match in ``_text``: ``_row``, ``kind``, ``start``, ``end`` (code points), ``value`` and
-    ``before``, the end of the text between this match and the last one of its kind."""
+    ``pattern``, the last two words between this match and the last one of its kind, in lower case."""
     def found(kind: str, pattern: str) -> Column:
         # Splitting gives what lies between matches, so lengths add up to positions.
         return F.struct(F.lit(kind).alias("kind"), F.split("_text", pattern, -1).alias("between"),
@@ -70,15 +76,15 @@ def matches(docs: DataFrame) -> DataFrame:
     some = docs.where(F.col("_text").rlike("[0-9@]"))
     each = some.select("_row", F.explode(F.array(*[found(k, p) for k, p in (PATTERNS | {"context": CONTEXT}).items()])).alias("_m")).where(F.size("_m.values") > 0)
     pieces = each.select("_row", "_m.kind", F.posexplode(F.arrays_zip(
-        F.transform("_m.between", lambda b: F.struct(F.length(b).alias("gap"), F.right(b, F.lit(40)).alias("before"))).alias("gaps"),
+        F.transform("_m.between", lambda b: F.struct(F.length(b).alias("gap"), last_words(b).alias("pattern"))).alias("gaps"),
         F.col("_m.values").alias("values"))).alias("_at", "_p")).where("_p.values IS NOT NULL").select(
-        "_row", "kind", "_at", F.col("_p.gaps.gap").alias("gap"), F.col("_p.gaps.before").alias("before"), F.col("_p.values").alias("value"))
+        "_row", "kind", "_at", F.col("_p.gaps.gap").alias("gap"), F.col("_p.gaps.pattern").alias("pattern"), F.col("_p.values").alias("value"))
     reach = Window.partitionBy("_row", "kind").orderBy("_at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     end = F.sum(F.col("gap") + F.length("value")).over(reach)
     # Rows that repeat an id and its text are searched once.
     pieces = pieces.dropDuplicates(["_row", "kind", "_at"])
     return pieces.withColumn("end", end.cast("int")).select(
-        "_row", "kind", (F.col("end") - F.length("value")).alias("start"), "end", "value", "before")
+        "_row", "kind", (F.col("end") - F.length("value")).alias("start"), "end", "value", "pattern")
 
 
 def apart(spans: DataFrame) -> DataFrame:
@@ -92,11 +98,6 @@ def apart(spans: DataFrame) -> DataFrame:
         F.col("_next").isNull() | (F.col("_next") >= F.col("end")))).drop("_reach", "_next")
 
 
-def pattern_before(before: str) -> Column:
-    """The last two words before a string, in lower case."""
-    return F.lower(F.regexp_extract(before, r"(\S++\s++\S++)\s*+$", 1))
-
-
 def trusted_patterns(spans: DataFrame) -> DataFrame | None:
     """Patterns whose strings are personal data with high confidence; None if no pattern has seeds enough."""
     edges = stored(spans.select("pattern", F.xxhash64("value").alias("string"), (F.col("kind") != "context").alias("seed")).where(
@@ -112,8 +113,11 @@ def trusted_patterns(spans: DataFrame) -> DataFrame | None:
     for _ in range(ROUNDS):
         patterns = stored(scores.groupBy("pattern").agg(F.avg("trust").alias("confidence"), F.count(F.lit(1)).alias("strings")))
         seen = attach(graph, patterns, "pattern", "strings", total)
-        strings = seen.groupBy("string").agg((1 - F.exp(F.sum(F.log(F.greatest(1 - F.col("confidence"), F.lit(1e-9)))))).alias("_trust"))
-        scores = stored(graph.join(strings, "string").select("string", F.when(F.col("seed"), 1.0).otherwise(F.col("_trust")).alias("trust"), "pattern"))
+        doubt = F.log(F.greatest(1 - F.col("confidence"), F.lit(1e-9)))
+        strings = seen.groupBy("string").agg(F.sum(doubt).alias("_doubt"))
+        # A pattern's own confidence tells nothing about the strings that it is judged by.
+        trust = F.when(F.col("seed"), 1.0).otherwise(F.greatest(F.lit(0.0), 1 - F.exp(F.col("_doubt") - doubt)))
+        scores = stored(seen.join(strings, "string").select("string", trust.alias("trust"), "pattern"))
     return patterns.where(F.col("confidence") >= CONFIDENCE).select("pattern", "strings")
 
 
@@ -129,7 +133,7 @@ def find_private_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     found = stored(matches(rows))
     known = found.where((F.col("kind") != "context") & is_valid(F.col("kind"), F.col("value")))
     other = found.where(F.col("kind") == "context")
-    spans = stored(known.unionByName(apart(known.unionByName(other))).withColumn("pattern", pattern_before("before")))
+    spans = stored(known.unionByName(apart(known.unionByName(other))))
     other = spans.where(F.col("kind") == "context")
     patterns = trusted_patterns(spans)
     if patterns is None:

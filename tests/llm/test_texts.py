@@ -1,5 +1,6 @@
 """Operators that look at one text at a time, against plain Python and the tokenizer library."""
 
+import math
 import os
 import random
 
@@ -47,6 +48,25 @@ def test_random_strings_are_found_and_words_are_not():
         assert not secrets.find_secrets(text)
 
 
+def test_short_random_keys_are_found():
+    draw = random.Random(8)
+    alphabet = secrets.UPPER + secrets.LOWER + secrets.DIGITS
+    found = sum(bool(secrets.find_secrets("see " + "".join(draw.choices(alphabet, k=24)) + " there")) for _ in range(500))
+    assert found >= 400
+    for text in ("MyVeryLongClassName2Factory", "IMG_20240102_123456_edited_2", "session-2024-10-05-backup-final", "getElementsByClassName0and1",
+                 "Windows10ProfessionalEdition64", "www/static/v2/images/header1", "AAAA1111bbbb2222CCCC3333dddd"):
+        assert not secrets.find_secrets(text), text
+
+
+def test_a_pattern_needs_other_evidence(spark):
+    """Made-up lines in which times outnumber addresses after the same words."""
+    rows = [(i, f"last seen at 10.0.0.{i} today") for i in range(10)] + [(20 + i, f"last seen at {i}:30 today") for i in range(14)]
+    long = "w" * 60
+    rows += [(100 + i, f"{long} to mail{i}@shop.example") for i in range(30)] + [(200, f"{long} \t  \n to member#4711"), (201, f"x{long} to member#4711")]
+    found = {r["doc_id"]: len(r["spans"]) for r in private_data.find_private_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [i for i, n in found.items() if n] == [i for i in found if i < 10 or 100 <= i <= 200]
+
+
 def test_context_finds_other_identifiers(spark):
     rows = [(i, f"please write to mail{i}@shop.example today") for i in range(30)]
     rows += [(100, "please write to member#4711 today"), (101, "we sold 4711 of them")]
@@ -64,6 +84,28 @@ def test_tokens_equal_the_library(docs):
         assert row["decoded"] == library.decode(ids, skip_special_tokens=False)
 
 
+def test_all_characters_are_split_like_the_library(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    library, own = Tokenizer.from_file(path), bpe.WordBpe(bpe.read_spec(path))
+    letters = [chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000]
+    for start in range(0, len(letters), 1 << 16):
+        texts = [f"a{c}a" for c in letters[start:start + (1 << 16)]]
+        encoded = library.encode_batch(texts, add_special_tokens=False)
+        assert [t for t, e in zip(texts, encoded) if e.ids != own.encode(t)] == []
+
+
+def test_quality_equals_plain_votes(spark):
+    """Every latent vector compared by itself, and the nearest ones counted one by one."""
+    draw = random.Random(6)
+    texts = ["".join(draw.choices("ab cd EF12.", k=draw.randint(0, 300))) for _ in range(90)]
+    model = quality.fit(texts[:60], [i % 2 for i in range(60)], dimensions=8, neighbours=5)
+    for text, score in zip(texts, model.score(texts)):
+        own = model.project(quality.features([text]))[0]
+        near = sorted(((float(own @ v), label) for v, label in zip(model.vectors, model.labels)), reverse=True)[:5]
+        weights = [math.exp(model.sharpness * (cosine - 1)) for cosine, _ in near]
+        assert score == pytest.approx(sum(w * label for w, (_, label) in zip(weights, near)) / sum(weights), abs=1e-3)
+
+
 def test_quality_on_held_out_texts(spark):
     draw = random.Random(5)
     words = [a + b for a in ("lo", "ma", "ti", "ren", "sa") for b in ("n", "ve", "ra", "st", "")]
