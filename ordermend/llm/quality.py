@@ -9,13 +9,13 @@ nearest ones vote with their similarity as weight.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from operator import eq
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -114,34 +114,41 @@ def fit(texts: list[str], labels: list[int], dimensions: int = 64, neighbours: i
 def labelled_sample(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str,
                     sample_rows: int, sample_chars: int) -> tuple[list[str], list[int]]:
     """Up to ``sample_rows`` labelled texts, half of each label where there are enough, picked by
-    a hash of the id. Longer texts than ``sample_chars`` aren't picked, which bounds the sample."""
-    marked = id_and_text(docs, id_col, text_col).join(
-        labels.where(F.col(label_col).isin(0, 1)).select(id_col, F.col(label_col).alias("_label")), id_col
-    ).where(F.length(text_col) <= sample_chars)
-    picked = [marked.where(F.col("_label") == v).orderBy(F.xxhash64(id_col), id_col).limit(sample_rows // 2) for v in (0, 1)]
-    rows = [r for part in picked for r in part.select(text_col, "_label").collect()]
-    return [r[0] for r in rows], [r[1] for r in rows]
-
-
-def score_quality(docs: DataFrame, labelled: DataFrame, labels: DataFrame, id_col: str = "doc_id",
-                  text_col: str = "text", label_col: str = "quality", sample_rows: int = 3000,
-                  sample_chars: int = 20_000) -> DataFrame:
-    """``score``, from 0 to 1 and higher for likelier good documents, for every row of ``docs``.
-
-    The model learns from at most ``sample_rows`` rows of ``labelled`` that have a label 0 or 1
-    in ``labels``, half of each label; every document is then scored whole. NULL texts count
-    as empty, and empty ones are scored like any other. Without any label all scores are 0.5.
-    Repeated rows score alike; an empty table gives no rows.
-    """
+    a hash of the id. Longer texts than ``sample_chars`` aren't picked, which bounds the sample.
+    Texts are read only once the ids are known."""
+    short = docs.where(F.coalesce(F.length(text_col), F.lit(0)) <= sample_chars).select(id_col)
+    marked = short.join(labels.where(F.col(label_col).isin(0, 1)).select(id_col, F.col(label_col).alias("_label")), id_col)
+    picked = [r for v in (0, 1) for r in marked.where(F.col("_label") == v).orderBy(F.xxhash64(id_col), id_col).limit(sample_rows // 2).collect()]
+    if not picked:
+        return [], []
+    chosen = docs.sparkSession.createDataFrame([(*r, i) for i, r in enumerate(picked)], T.StructType([*marked.schema.fields, T.StructField("_at", T.LongType())]))
+    rows = {r["_at"]: r for r in id_and_text(docs, id_col, text_col).where(F.length(text_col) <= sample_chars).join(F.broadcast(chosen), id_col).collect()}
+    return [rows[i][text_col] for i in sorted(rows)], [rows[i]["_label"] for i in sorted(rows)]
+
+
+def quality_score(labelled: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                  label_col: str = "quality", sample_rows: int = 3000, sample_chars: int = 20_000) -> Callable[[Column], Column]:
+    """Learn from at most ``sample_rows`` rows of ``labelled`` that have a label 0 or 1 in ``labels``,
+    half of each label. Returns a function of a text column: its score, from 0 to 1 and higher for
+    likelier good texts. Whole texts are scored; NULL counts as empty. Without any label all
+    scores are 0.5. Of equally near labelled texts any may vote."""
     texts, marks = labelled_sample(labelled, labels, id_col, text_col, label_col, sample_rows, sample_chars)
     # Rare labels are half of the sample; weighting votes by the labels' real shares would
     # only move the threshold.
-    model = docs.sparkSession.sparkContext.broadcast(fit(texts, marks) if texts else None)
+    model = labelled.sparkSession.sparkContext.broadcast(fit(texts, marks) if texts else None)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, some in text_slices(batches, "_text"):
-            scores = model.value.score(some) if model.value else np.full(len(some), 0.5)
-            yield pa.RecordBatch.from_arrays([batch.column("_id"), pa.array(scores, pa.float64())], ["_id", "score"])
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        batch = pa.RecordBatch.from_arrays([texts], ["_text"])
+        return pa.array(np.concatenate([np.zeros(0), *[
+            model.value.score(some) if model.value else np.full(len(some), 0.5) for _, some in text_slices([batch], "_text")]]), pa.float64())
 
-    rows = id_and_text(docs, id_col, text_col).toDF("_id", "_text")
-    return rows.mapInArrow(run, T.StructType([rows.schema["_id"], T.StructField("score", T.DoubleType())])).withColumnRenamed("_id", id_col)
+    return score
+
+
+def score_quality(docs: DataFrame, labelled: DataFrame, labels: DataFrame, id_col: str = "doc_id",
+                  text_col: str = "text", **settings) -> DataFrame:
+    """The id and ``score`` of every row of ``docs``; see ``quality_score``. Repeated rows score alike; an
+    empty table gives no rows."""
+    score = quality_score(labelled, labels, id_col, text_col, **settings)
+    return docs.select(id_col, score(F.col(text_col)).alias("score"))
