@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,9 @@ HOT_SHARE = 1 / 1000
 # Tasks work on texts in slices of about this many bytes, whatever the size of a batch.
 SLICE_BYTES = 1 << 18
 
+# Bits that tell wanted ids from others: in one piece of Spark's bitmaps, and at most.
+PART_BITS, MAX_BITS = 1 << 15, 1 << 28
+
 # White space between words: space, tab, line feed, vertical tab, form feed, carriage return.
 SPACES = " \t\n\x0b\x0c\r"
 
@@ -37,6 +41,28 @@ def attach(rows: DataFrame, facts: DataFrame, key: str, size: str, total: int) -
     return rows.join(hot, key).unionByName(rest.join(facts.where(~is_hot), key))
 
 
+def without_others(rows: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
+    """``rows`` without most of those whose id isn't in the column ``id_col`` of ``ids``, before any shuffle.
+
+    Tasks get a table of bits in which each wanted id marks one, 16 bits for an id and ``MAX_BITS`` at
+    most. About one row in 16 of the others slips through, so an exact join has to follow.
+    """
+    size = min(MAX_BITS, max(PART_BITS, 1 << (16 * ids.count()).bit_length()))
+    place = F.pmod(F.xxhash64(id_col), F.lit(size))
+    parts = ids.groupBy(F.bitmap_bucket_number(place + 1).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place + 1)).alias("bits"))
+    marks = np.zeros((size // PART_BITS, PART_BITS // 8), np.uint8)
+    for part, bits in parts.toLocalIterator():
+        marks[part - 1] = np.frombuffer(bits, np.uint8)
+    shared = rows.sparkSession.sparkContext.broadcast(marks.reshape(-1))
+
+    @F.arrow_udf("boolean")
+    def marked(places: pa.Array) -> pa.Array:
+        at = places.to_numpy(zero_copy_only=False)
+        return pa.array((shared.value[at >> 3] >> (at & 7) & 1).astype(bool))
+
+    return rows.where(marked(place))
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], text_col: str,
                 max_bytes: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
     """Cut Arrow batches into pieces of about ``max_bytes`` of text; NULL texts become empty."""

@@ -27,9 +27,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ordermend.execution import materialize as stored
-from ordermend.llm.common import attach, id_and_text, text_slices
-from ordermend.llm.components import connected_components
+from ordermend.llm.common import attach, id_and_text, text_slices, without_others
 from ordermend.llm.words import hash_words, mixed
+from ordermend.operators.components import connected_components
 
 SKETCH_VALUES = 32
 LIST_ROWS = 50
@@ -167,8 +167,9 @@ def confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> D
 
 
 def texts_of(ids: DataFrame, texts: DataFrame) -> DataFrame:
-    """One text for each ``_id`` of ``ids``."""
-    return stored(texts.join(ids.distinct(), "_id", "left_semi").dropDuplicates(["_id"]))
+    """One text for each ``_id`` of ``ids``. Most other texts stay where they lie."""
+    ids = stored(ids.distinct())
+    return stored(without_others(texts, ids, "_id").join(ids, "_id", "left_semi").dropDuplicates(["_id"]))
 
 
 def similar(pairs: DataFrame, classes: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
