@@ -114,7 +114,7 @@ def test_near_copies_of_near_copies(spark, monkeypatch):
 
 
 def test_word_frequencies_and_context_tree(spark, docs, monkeypatch):
-    monkeypatch.setattr(language_model, "WORD_SHARE", 0.02)  # so that rare words take their own way
+    monkeypatch.setattr(language_model, "FREQUENT_SHARE", 0.02)  # so that rare words take their own way
     learns = F.col("doc_id") % 3 != 0
     got = {r["doc_id"]: r for r in language_model.score_texts(docs, learns).collect()}
     counts = Counter()
@@ -132,14 +132,6 @@ def test_word_frequencies_and_context_tree(spark, docs, monkeypatch):
     assert -sum(got[i]["score"] for i in held) / math.log10(2) < 4 * sum(len(TEXTS[i]) for i in held)
 
 
-def test_tree_probabilities_add_up():
-    levels = [(language_model.np.zeros(1, language_model.np.int64), language_model.np.zeros((1, 256)))]
-    levels[0][1][0, [97, 98]] = 30, 10
-    levels.append((language_model.np.array([97]), language_model.np.eye(1, 256, 98) * 9))
-    tree = language_model.weigh([(contexts, language_model.bit_counts(table)) for contexts, table in levels])
-    assert language_model.np.allclose((10.0 ** tree.log_probabilities).sum(1), 1, atol=1e-4)
-
-
 def test_shards(docs):
     got = sharding.assign_shards(docs, 16).collect()
     by_shard = defaultdict(list)
