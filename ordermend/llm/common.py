@@ -51,7 +51,7 @@ def without_others(rows: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
     place = F.pmod(F.xxhash64(id_col), F.lit(size))
     parts = ids.groupBy(F.bitmap_bucket_number(place + 1).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place + 1)).alias("bits"))
     marks = np.zeros((size // PART_BITS, PART_BITS // 8), np.uint8)
-    for part, bits in parts.toLocalIterator():
+    for part, bits in parts.collect():  # MAX_BITS in all
         marks[part - 1] = np.frombuffer(bits, np.uint8)
     shared = rows.sparkSession.sparkContext.broadcast(marks.reshape(-1))
 
