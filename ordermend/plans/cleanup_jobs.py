@@ -21,6 +21,7 @@ from ordermend.operators import standardize as N
 from ordermend.operators import baskets as B
 from ordermend.operators.recovery import recover_rejects as recover
 from ordermend.operators.reports import valid_sales
+from ordermend.operators.similar_sales import similar_sales as find_similar_sales
 from ordermend.operators.verify import verification_report
 from ordermend.execution import materialize
 from ordermend.plans.runtime import read_master, read_raw
@@ -216,6 +217,11 @@ def respelled_duplicates(spark: SparkSession, data_dir: str, as_of: str | None =
     return D.respelled_duplicates(lazy_cleanup(spark, data_dir, as_of).clean)
 
 
+def similar_sales(spark: SparkSession, data_dir: str, as_of: str | None = None, percent: int = 70) -> DataFrame:
+    """Pairs of valid lines that look like one sale entered twice with small differences."""
+    return find_similar_sales(valid_sales(lazy_cleanup(spark, data_dir, as_of).clean), percent)
+
+
 def partially_rejected_orders(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """Orders that lost lines to rejection."""
     return D.partially_rejected_orders(lazy_cleanup(spark, data_dir, as_of).stage)

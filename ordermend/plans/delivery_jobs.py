@@ -10,10 +10,11 @@ from ordermend.operators import cleanup as CL
 from ordermend.operators import diagnostics as D
 from ordermend.operators import reports as R
 from ordermend.execution import materialize
-from ordermend.plans.cleanup_jobs import lazy_cleanup, run_cleanup
+from ordermend.plans.cleanup_jobs import lazy_cleanup, run_cleanup, run_cleanup_job
 from ordermend.plans.report_jobs import publish
 from ordermend.plans.runtime import read_master, read_raw, read_table
 from ordermend.sources import export_files as X
+from ordermend.sources.run_comparison import compare_runs
 from ordermend.sources.store import TableStore
 
 RAW_TABLE = "export_raw"
@@ -91,3 +92,13 @@ def merge_delivery(spark: SparkSession, data_dir: str, as_of: str | None = None,
     before = R.monthly_kpis(R.valid_sales(lazy_cleanup(spark, data_dir, as_of).clean))
     after = publish(materialize(R.monthly_kpis(R.valid_sales(run.table("sales_lines")))), "monthly_kpis")
     return R.monthly_changes(before, after)
+
+
+def compare_cleanup_runs(spark: SparkSession, data_dir: str, as_of: str | None = None,
+                         store: TableStore | None = None) -> DataFrame:
+    """What a delivery changes in the clean lines: the export is cleaned alone, then together with the
+    delivered files, and the two stored runs are compared cell by cell."""
+    store = store or TableStore(spark)
+    before = run_cleanup_job(spark, data_dir, as_of, store).run_id
+    merge_delivery(spark, data_dir, as_of, store)
+    return compare_runs(store, "sales_lines", before, store.latest_run("sales_lines"))
