@@ -17,7 +17,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermend.execution import materialize
 from ordermend.functions import rules
+from ordermend.operators.few_matches import with_marks
 
 DEFAULT_BUCKET_ROWS = 1 << 20
 
@@ -46,6 +48,14 @@ def mark_copies(hashed: DataFrame, repeated: DataFrame, order_col: str = "src_ro
     return hashed.join(repeated, list(ROW_HASHES), "left").withColumn(out, later).drop(*ROW_HASHES, "_first")
 
 
+def without_copies(hashed: DataFrame, repeated: DataFrame, order_col: str = "src_row") -> DataFrame:
+    """The rows that ``mark_copies`` does not mark. Rows that have no equal stay where they are."""
+    first_hash = F.col(ROW_HASHES[0])
+    rows = with_marks(hashed, first_hash, repeated, first_hash)
+    firsts = mark_copies(rows.where("_marked"), repeated, order_col).where("NOT is_copy").drop("is_copy")
+    return firsts.unionByName(rows.where("NOT _marked").drop(*ROW_HASHES)).drop("_marked")
+
+
 def number_copies(df: DataFrame, keys: Sequence[str] = rules.EXPORT_COLUMNS,
                   order_col: str = "src_row", out: str = "copy_no",
                   bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
@@ -93,8 +103,12 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column
 
 def drop_exact_duplicates(raw: DataFrame, keys: Sequence[str] = rules.EXPORT_COLUMNS,
                           order_col: str = "src_row") -> DataFrame:
-    """Keep the first copy (lowest ``order_col``) of every group of exactly equal rows."""
-    return first_per_key(raw, keys, [order_col])
+    """Keep the first copy (lowest ``order_col``) of every group of exactly equal rows. Only rows that
+    may have an equal are sorted; all others stay where they are."""
+    hashed, first_hash = with_row_hashes(raw, keys), F.col(ROW_HASHES[0])
+    rows = with_marks(hashed, first_hash, materialize(repeated_rows(hashed, order_col)), first_hash)
+    several = first_per_key(rows.where("_marked").select(*raw.columns), keys, [order_col])
+    return several.unionByName(rows.where("NOT _marked").select(*raw.columns))
 
 
 def mark_duplicates(raw: DataFrame, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
