@@ -12,9 +12,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermend.execution import materialize
 from ordermend.functions import columns as C
 from ordermend.functions import rules
 from ordermend.operators.cleanup import LOGGED_COLUMNS, changed_cells
+from ordermend.operators.few_matches import with_marks
 from ordermend.operators.verify import inconsistent_orders, raw_line_total, repeated_clean_groups
 from ordermend.sources.master import ProductMaster, as_master
 
@@ -200,16 +202,32 @@ def revenue_bridge(stage: DataFrame) -> DataFrame:
     return steps.union(total.select(F.lit("raw export"), "rows", "unvalued_rows", "amount"))
 
 
+def _cells(rows: DataFrame) -> DataFrame:
+    """``src_row``, ``column_name``, ``text`` and ``format`` of every text cell."""
+    shape = F.col("text")
+    for pattern, sign in (("[0-9]", "9"), ("[A-Z]+", "A"), ("[a-z]+", "a")):
+        shape = F.regexp_replace(shape, pattern, sign)
+    return rows.select("src_row", C.unpivot_rows([(c, F.col(c)) for c in rules.EXPORT_COLUMNS], ["column_name", "text"])).withColumn("format", shape)
+
+
+def count_formats(raw: DataFrame) -> DataFrame:
+    """Each column's formats with their rows and the first of these. Nothing but numbers is aggregated, which
+    needs no sorting of cells."""
+    first = F.when(~F.max(F.col("src_row").isNull()), F.min("src_row"))
+    return _cells(raw).groupBy("column_name", "format").agg(F.count(F.lit(1)).alias("rows"), first.alias("first_src_row"))
+
+
 def profile_text_formats(raw: DataFrame) -> DataFrame:
     """The formats of each text column with row counts and the first row as an example.
 
     A format is the text with each digit written as 9, each run of A-Z as A and each run of a-z
     as a. NULL is a format of its own.
     """
-    cells = raw.select("src_row", C.unpivot_rows([(c, F.col(c)) for c in rules.EXPORT_COLUMNS], ["column_name", "text"]))
-    shape = F.col("text")
-    for pattern, sign in (("[0-9]", "9"), ("[A-Z]+", "A"), ("[a-z]+", "a")):
-        shape = F.regexp_replace(shape, pattern, sign)
-    return cells.groupBy("column_name", shape.alias("format")).agg(
-        F.count(F.lit(1)).alias("rows"), F.min(F.struct("src_row", "text")).alias("_first")
-    ).select("column_name", "format", "rows", F.col("_first.src_row").alias("first_src_row"), F.col("_first.text").alias("example"))
+    formats = materialize(count_formats(raw))
+    wanted = formats.select(F.col("first_src_row").alias("_first")).distinct()
+    near = with_marks(raw, F.xxhash64("src_row"), wanted, F.xxhash64("_first")).where("_marked")
+    firsts = near.join(wanted, F.col("src_row").eqNullSafe(F.col("_first")), "left_semi")
+    examples = _cells(firsts).groupBy("src_row", "column_name", "format").agg(F.min("text").alias("example"))
+    f, e = formats.alias("f"), examples.alias("e")
+    same = [F.col(f"f.{a}").eqNullSafe(F.col(f"e.{b}")) for a, b in (("column_name", "column_name"), ("format", "format"), ("first_src_row", "src_row"))]
+    return f.join(e, same).select("f.column_name", "f.format", "rows", "first_src_row", "example")
