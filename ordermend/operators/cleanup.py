@@ -18,7 +18,8 @@ from ordermend import schemas
 from ordermend.execution import materialize
 from ordermend.functions import columns as C
 from ordermend.functions import rules
-from ordermend.operators.duplicates import mark_copies, repeated_rows, with_row_hashes
+from ordermend.operators.duplicates import ROW_HASHES, mark_copies, repeated_rows, with_row_hashes
+from ordermend.operators.few_matches import with_marks
 from ordermend.operators.standardize import (
     enrich_from_master,
     order_votes,
@@ -72,21 +73,26 @@ def build_stage(raw: DataFrame, master: ProductMaster | DataFrame, as_of: str |
                 settle: Callable[[DataFrame], DataFrame] = lambda lookup: lookup) -> DataFrame:
     """All candidate values, whether it is a copy, and the reject reason of every raw row.
 
-    ``settle`` is applied to the two tables of repeated rows and of e-mails by order. With
-    ``materialize`` Spark knows their sizes before it plans the pass over the export, and sends
-    small ones to the rows instead of shuffling these. Without it nothing is written.
+    ``settle`` is applied to the two tables of repeated rows and of e-mails by order, which
+    ``materialize`` computes once. Without it nothing is written. Only rows that may be repeated or
+    lack an e-mail meet these tables; all others stay where they are.
     """
     raw = raw.select("src_row", *rules.EXPORT_COLUMNS)
     repeated = settle(repeated_rows(with_row_hashes(raw)))
     votes = settle(order_votes(standardize_order_fields(raw)))
-    rows = candidates(mark_copies(with_row_hashes(raw), repeated), master)
-    staged = recover_order_email(rows, votes=votes)
+    first_hash = F.col(ROW_HASHES[0])
+    rows = with_marks(with_row_hashes(raw), first_hash, repeated, first_hash).withColumn("email_n", C.normalize_email("customer_email"))
+    asks = F.col("_marked") | (F.col("order_id").isNotNull() & F.col("email_n").isNull())
+    answered = recover_order_email(mark_copies(rows.where(asks), repeated), votes=votes)
+    others = rows.where(~asks).drop(*ROW_HASHES).withColumns({
+        "is_copy": F.lit(False), "email_final": F.col("email_n"), "email_recovered": F.lit(False)})
+    staged = candidates(answered.unionByName(others), master)
     return staged.select(*STAGE_COLUMNS).withColumn("reason", reject_reason(C.as_of_literal(as_of)))
 
 
-def route_rejects(stage: DataFrame) -> DataFrame:
-    """(src_row, reason) of every row that cannot be repaired."""
-    return stage.where(F.col("reason").isNotNull()).select("src_row", "reason")
+def route_rejects(stage: DataFrame, *more: str) -> DataFrame:
+    """(src_row, reason) of every row that cannot be repaired, and the columns ``more``."""
+    return stage.where(F.col("reason").isNotNull()).select("src_row", "reason", *more)
 
 
 def clean_values() -> list[Column]:
@@ -139,12 +145,13 @@ def _log_entries() -> Column:
     )
 
 
-def change_log(stage: DataFrame) -> DataFrame:
-    """One row per changed cell of an accepted row: raw text against new text, NULL-safe."""
+def change_log(stage: DataFrame, *more: str) -> DataFrame:
+    """One row per changed cell of an accepted row: raw text against new text, NULL-safe. The columns
+    ``more`` follow."""
     return (
-        stage.where(F.col("reason").isNull()).select("src_row", F.inline(_log_entries()))
+        stage.where(F.col("reason").isNull()).select("src_row", *more, F.inline(_log_entries()))
         .where(~F.col("old_value").eqNullSafe(F.col("new_value")))
-        .select("src_row", "column_name", "old_value", "new_value", "rule")
+        .select("src_row", "column_name", "old_value", "new_value", "rule", *more)
     )
 
 
