@@ -18,6 +18,7 @@ from ordermend.functions import columns as C
 from ordermend.functions import rules
 from ordermend.operators.components import connected_components
 from ordermend.operators.diagnostics import unknown_skus, unmapped_values
+from ordermend.operators.few_matches import with_marks
 from ordermend.sources.master import ProductMaster, as_master
 
 # Standard values up to this length are found by deletions; longer ones have too many.
@@ -103,16 +104,29 @@ def _gaps(text: Column) -> Column:
     return F.concat(cuts, F.transform(F.slice(F.sequence(F.lit(1), F.length(text) + 1), F.lit(1), F.length(text)), lambda i: around(i, 1)))
 
 
+def _with_neighbours(spelled: DataFrame) -> DataFrame:
+    """Those of ``spelled`` (``customer_email``, ``name``) that equal another one of their name after one
+    character at most is deleted from each. All within one edit are among them, and few others.
+
+    Two numbers for each deletion move, and no text."""
+    email = F.col("customer_email")
+    left = spelled.withColumn("_left", F.explode(F.transform(F.array_append(_less_one(email), email), lambda t: F.xxhash64("name", t))))
+    own = F.xxhash64(email)
+    shared = materialize(left.groupBy("_left").agg(F.min(own).alias("_lo"), F.max(own).alias("_hi")).where("_lo <> _hi").select("_left"))
+    near = with_marks(left, F.col("_left"), shared, F.col("_left")).where("_marked")
+    return near.join(shared, "_left", "left_semi").select("customer_email", "name").distinct()
+
+
 def linked_customers(valid: DataFrame) -> DataFrame:
     """Each e-mail with the person behind it: all e-mails that one-character differences link, where both
     also occur with the same name. ``person_email`` is the one with the most orders."""
     emails = materialize(valid.groupBy("customer_email").agg(F.count_distinct("order_id").alias("_orders")))
     names = valid.where(F.col("customer_name") != "").select("customer_email", "customer_name").distinct()
-    spelled = names.select("customer_email", F.lower(composed(F.col("customer_name"))).alias("name")).distinct()
-    gaps = spelled.select("customer_email", "name", F.explode(_gaps(F.col("customer_email"))).alias("gap"))
+    spelled = materialize(names.select("customer_email", F.lower(composed(F.col("customer_name"))).alias("name")).distinct())
+    gaps = _with_neighbours(spelled).select("customer_email", "name", F.explode(_gaps(F.col("customer_email"))).alias("gap"))
     # Those who share a gap differ in the character there, so a group has as many members as letters at most.
     groups = gaps.groupBy("name", "gap").agg(F.collect_set("customer_email").alias("_same")).where(F.size("_same") > 1)
-    links = groups.select(F.array_min("_same").alias("a"), F.explode("_same").alias("b")).where("a <> b").distinct()
+    links = materialize(groups.select(F.array_min("_same").alias("a"), F.explode("_same").alias("b")).where("a <> b").distinct())
     people = connected_components(links).select(F.col("node").alias("customer_email"), "component")
     person = materialize(emails.join(people, "customer_email", "left").withColumn("_person", F.coalesce("component", "customer_email")))
     chosen = person.groupBy("_person").agg(F.min(F.struct((-F.col("_orders")).alias("n"), "customer_email"))["customer_email"].alias("person_email"), F.count("*").alias("emails"))
