@@ -14,6 +14,8 @@ from ordermend.operators.cleanup import build_stage
 from ordermend.operators.diagnostics import count_formats
 from ordermend.operators.duplicates import drop_exact_duplicates
 from ordermend.operators.few_matches import with_marks
+from ordermend.operators.matching import _with_neighbours
+from ordermend.operators.similar_sales import with_company
 from ordermend.operators.synth import shuffle_rows
 
 PART_ROWS = 1000
@@ -73,3 +75,13 @@ def test_lines_are_computed_once_to_be_shuffled(spark):
     lines = spark.range(1, 201).select(F.col("id").alias("line_no"), copy("id").alias("copy"))
     assert sorted(r["src_row"] for r in shuffle_rows(lines).collect()) == list(range(1, 201))
     assert computed.value == 200
+
+
+def test_sales_without_company_are_left_out(spark):
+    sales = spark.createDataFrame([(1, 0), (1, 5), (1, 6), (1, 6), (1, 9), (2, 0), (2, 5)], "_item long, _minute int")
+    assert sorted(map(tuple, with_company(sales, F.col("_minute")).collect())) == [(1, 5), (1, 6), (1, 6)]
+
+
+def test_emails_without_neighbours_are_left_out(spark):
+    emails = spark.createDataFrame([("ab@x", "n"), ("cb@x", "n"), ("b@x", "n"), ("far@y", "n"), ("ab@x", "m")], "customer_email string, name string")
+    assert sorted(map(tuple, _with_neighbours(emails).collect())) == [("ab@x", "n"), ("b@x", "n"), ("cb@x", "n")]
