@@ -28,6 +28,7 @@ from ordermend.operators import audit as A
 from ordermend.operators import cleanup as CL
 from ordermend.operators import reports as R
 from ordermend.operators.duplicates import ROW_HASHES, mark_copies
+from ordermend.operators.few_matches import with_marks
 from ordermend.sources import export_files as X
 from ordermend.sources.master import ProductMaster
 from ordermend.sources.row_index import RowIndex
@@ -147,8 +148,17 @@ DEFAULT_OUTPUT_BUCKETS = 64
 
 
 def _affected(rows: DataFrame, orders: DataFrame) -> DataFrame:
+    """The ``rows`` of ``orders``. Most others stay where they are."""
     o = orders.select(F.col("order_id").alias("_a_order"))
-    return rows.join(o, rows.order_id.eqNullSafe(o._a_order), "left_semi")
+    key = lambda c: F.xxhash64(c, F.col(c).isNull())
+    near = with_marks(rows, key("order_id"), o, key("_a_order")).where("_marked").drop("_marked")
+    return near.join(o, F.col("order_id").eqNullSafe(F.col("_a_order")), "left_semi")
+
+
+def _without_rows(rows: DataFrame, gone: DataFrame) -> DataFrame:
+    """``rows`` but those whose ``src_row`` is in ``gone``. Most of the others stay where they are."""
+    marked = with_marks(rows, F.xxhash64("src_row"), gone, F.xxhash64("src_row"))
+    return marked.where("_marked").join(gone, "src_row", "left_anti").unionByName(marked.where("NOT _marked")).drop("_marked")
 
 
 def order_bucket(buckets: int) -> F.Column:
@@ -179,22 +189,18 @@ def start_stream_cleanup(raw_stream: DataFrame, master: ProductMaster, state_dir
         if not touched:
             return
         written = ledger.read_written("raw", batch_id, attempt, raw_counts, RAW_DDL + b_ddl)
-        history = ledger.read_buckets("raw", RAW_DDL + b_ddl, touched, latest=False).unionByName(written)
-        rows = _affected(history, written.select("order_id").distinct()).drop("_b")
+        history = ledger.read_buckets("raw", RAW_DDL + b_ddl, touched, latest=False)
+        revised = materialize(_affected(history, written.select("order_id").distinct()))
+        rows = revised.unionByName(written).drop("_b")
         stage = materialize(CL.build_stage(rows, master, as_of, materialize).withColumn("_b", order_bucket(buckets)))
-        recomputed = stage.select("src_row")
-        bucket_of = stage.select(F.col("src_row").alias("_s_row"), "_b")
         fresh = {
             "clean": (CL.clean_lines(stage).withColumn("_b", order_bucket(buckets)), CLEAN_DDL),
-            "rejects": (CL.route_rejects(stage), REJECTS_DDL),
-            "log": (CL.change_log(stage), LOG_DDL),
+            "rejects": (CL.route_rejects(stage, "_b"), REJECTS_DDL),
+            "log": (CL.change_log(stage, "_b"), LOG_DDL),
         }
         counts = {"raw": raw_counts}
         for name, (df, ddl) in fresh.items():
-            if "_b" not in df.columns:
-                df = df.join(bucket_of, F.col("src_row") == F.col("_s_row")).drop("_s_row")
-            previous = ledger.read_buckets(name, ddl + b_ddl, touched)
-            kept = previous.join(recomputed, "src_row", "left_anti")
+            kept = _without_rows(ledger.read_buckets(name, ddl + b_ddl, touched), revised.select("src_row"))
             new_version = kept.unionByName(df.select(*kept.columns))
             per_bucket = ledger.write_buckets(name, batch_id, attempt, new_version, "_b")
             counts[name] = {b: per_bucket.get(b, 0) for b in touched}

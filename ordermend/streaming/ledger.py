@@ -42,10 +42,11 @@ class BatchLedger:
 
     def write_buckets(self, name: str, batch_id: int, attempt: str, df: DataFrame, bucket_col: str) -> dict[int, int]:
         """Write ``df`` split by ``bucket_col`` (kept in the files too); return rows per bucket."""
-        counts = {r[bucket_col]: r["n"] for r in df.groupBy(bucket_col).agg(F.count(F.lit(1)).alias("n")).collect()}
-        df.withColumn("_bucket", F.col(bucket_col)).write.mode("errorifexists").partitionBy("_bucket").parquet(
-            self.path(name, batch_id, attempt))
-        return counts
+        path = self.path(name, batch_id, attempt)
+        df.withColumn("_bucket", F.col(bucket_col)).write.mode("errorifexists").partitionBy("_bucket").parquet(path)
+        # Counted in the files, so that the rows are computed once.
+        written = self.spark.read.schema(f"{bucket_col} int").parquet(path)
+        return {r[bucket_col]: r["n"] for r in written.groupBy(bucket_col).agg(F.count(F.lit(1)).alias("n")).collect()}
 
     def commit(self, batch_id: int, attempt: str, tables: list[str], info: dict[str, int] | None = None,
                buckets: dict[str, dict[int, int]] | None = None) -> None:
