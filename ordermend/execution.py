@@ -20,6 +20,11 @@ def shared_folder(spark: SparkSession) -> str:
     return f"{context.getCheckpointDir()}/{uuid.uuid4().hex}"
 
 
+def write_rows(df: DataFrame, path: str) -> None:
+    """Write ``df`` as a new Parquet table, compressed with Zstandard, as it may stay for long."""
+    df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once, as a Parquet table in the shared folder, and read it from there.
 
@@ -28,5 +33,5 @@ def materialize(df: DataFrame) -> DataFrame:
     the session's checkpoint folder.
     """
     path = shared_folder(df.sparkSession)
-    df.write.parquet(path)
+    write_rows(df, path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

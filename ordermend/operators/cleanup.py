@@ -90,9 +90,18 @@ def build_stage(raw: DataFrame, master: ProductMaster | DataFrame, as_of: str |
     return staged.select(*STAGE_COLUMNS).withColumn("reason", reject_reason(C.as_of_literal(as_of)))
 
 
-def route_rejects(stage: DataFrame, *more: str) -> DataFrame:
-    """(src_row, reason) of every row that cannot be repaired, and the columns ``more``."""
-    return stage.where(F.col("reason").isNotNull()).select("src_row", "reason", *more)
+def stored_stage(stage: DataFrame) -> DataFrame:
+    """``stage``, computed once for several readers. E-mails fill much of it, so each is stored as in the
+    raw row alone, beside the few recovered ones."""
+    recovered = F.when(F.col("email_recovered"), F.col("email_final")).alias("_recovered")
+    stored = materialize(stage.select(*[c for c in stage.columns if c not in ("email_n", "email_final")], recovered))
+    email = C.normalize_email("customer_email")
+    return stored.withColumns({"email_n": email, "email_final": F.coalesce(email, "_recovered")}).select(*stage.columns)
+
+
+def route_rejects(stage: DataFrame) -> DataFrame:
+    """(src_row, reason) of every row that cannot be repaired."""
+    return stage.where(F.col("reason").isNotNull()).select("src_row", "reason")
 
 
 def clean_values() -> list[Column]:
@@ -145,13 +154,12 @@ def _log_entries() -> Column:
     )
 
 
-def change_log(stage: DataFrame, *more: str) -> DataFrame:
-    """One row per changed cell of an accepted row: raw text against new text, NULL-safe. The columns
-    ``more`` follow."""
+def change_log(stage: DataFrame) -> DataFrame:
+    """One row per changed cell of an accepted row: raw text against new text, NULL-safe."""
     return (
-        stage.where(F.col("reason").isNull()).select("src_row", *more, F.inline(_log_entries()))
+        stage.where(F.col("reason").isNull()).select("src_row", F.inline(_log_entries()))
         .where(~F.col("old_value").eqNullSafe(F.col("new_value")))
-        .select("src_row", "column_name", "old_value", "new_value", "rule", *more)
+        .select("src_row", "column_name", "old_value", "new_value", "rule")
     )
 
 

@@ -12,8 +12,8 @@ or repeating work. After the whole input has arrived the results equal the batch
 * Cleanup and monthly KPIs: each micro-batch is appended to the accumulated raw rows and only
   the orders it touches are recomputed. Copies of a row always share its order id and e-mail
   votes are per order, so recomputing those orders is exact; a later line can thereby supply
-  or withdraw an earlier line's recovered e-mail. Raw rows and outputs are bucketed by order,
-  so a micro-batch reads and rewrites only the buckets it touches.
+  or withdraw an earlier line's recovered e-mail. Outputs only grow: a list of revised rows tells
+  which earlier results no longer hold.
 """
 
 from __future__ import annotations
@@ -144,7 +144,7 @@ def stream_loaded_quarantine(spark: SparkSession, state_dir: str) -> DataFrame:
 
 # ----------------------------------------------------------------------------- cleanup
 
-DEFAULT_OUTPUT_BUCKETS = 64
+OUTPUT_DDL = {"clean": CLEAN_DDL, "rejects": REJECTS_DDL, "log": LOG_DDL}
 
 
 def _affected(rows: DataFrame, orders: DataFrame) -> DataFrame:
@@ -155,60 +155,51 @@ def _affected(rows: DataFrame, orders: DataFrame) -> DataFrame:
     return near.join(o, F.col("order_id").eqNullSafe(F.col("_a_order")), "left_semi")
 
 
-def _without_rows(rows: DataFrame, gone: DataFrame) -> DataFrame:
-    """``rows`` but those whose ``src_row`` is in ``gone``. Most of the others stay where they are."""
-    marked = with_marks(rows, F.xxhash64("src_row"), gone, F.xxhash64("src_row"))
-    return marked.where("_marked").join(gone, "src_row", "left_anti").unionByName(marked.where("NOT _marked")).drop("_marked")
+def _current(rows: DataFrame, revised: DataFrame) -> DataFrame:
+    """``rows`` without those of an earlier micro-batch than the last that revised their ``src_row``. Most
+    rows were never revised and stay where they are."""
+    last = revised.groupBy("src_row").agg(F.max("_batch").alias("_last"))
+    marked = with_marks(rows, F.xxhash64("src_row"), revised, F.xxhash64("src_row"))
+    old = marked.where("_marked").join(last, "src_row", "left").where("_last IS NULL OR _batch >= _last").drop("_last")
+    return old.unionByName(marked.where("NOT _marked")).drop("_marked", "_batch")
 
 
-def order_bucket(buckets: int) -> F.Column:
-    """The output bucket of a row: a hash of its order id (NULL order ids share one bucket)."""
-    return F.pmod(F.xxhash64("order_id"), F.lit(buckets)).cast("int")
+def _output(ledger: BatchLedger, name: str, also: tuple[int, str] | None = None) -> DataFrame:
+    """The rows of one output that hold after all committed micro-batches and ``also``."""
+    return _current(ledger.read_all(name, f"{OUTPUT_DDL[name]}, _batch bigint", also),
+                    ledger.read_all("revised", "src_row bigint, _batch bigint", also))
 
 
 def start_stream_cleanup(raw_stream: DataFrame, master: ProductMaster, state_dir: str, as_of: str | None = None,
-                         trigger: dict | None = None, buckets: int = DEFAULT_OUTPUT_BUCKETS) -> StreamingQuery:
-    """Start the incremental cleanup; clean lines, rejects, change log and monthly KPIs are
-    republished after every micro-batch.
+                         trigger: dict | None = None) -> StreamingQuery:
+    """Start the incremental cleanup; clean lines, rejects, change log and monthly KPIs are current
+    after every micro-batch.
 
-    Accumulated raw rows and the three outputs are kept in ``buckets`` buckets by a hash of
-    the order id. A micro-batch reads the raw rows of the buckets its orders fall into,
-    recomputes those orders, and writes new versions of only those buckets.
+    A micro-batch recomputes the orders that it touches. It adds the results to the three outputs and
+    the numbers of earlier rows among them to the list of revised rows, by which readers leave out what
+    held before. Nothing else is written again, so the work on disk follows what arrives.
     """
     spark = raw_stream.sparkSession
     ledger = BatchLedger(spark, f"{state_dir}/results")
-    b_ddl = ", _b int"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if ledger.committed(batch_id):
             return
         attempt = ledger.new_attempt()
-        new_raw = batch.select("src_row", *rules.EXPORT_COLUMNS).withColumn("_b", order_bucket(buckets))
-        raw_counts = ledger.write_buckets("raw", batch_id, attempt, new_raw, "_b")
-        touched = sorted(raw_counts)
-        if not touched:
+        write = lambda name, df: ledger.write(name, batch_id, attempt, df.withColumn("_batch", F.lit(batch_id).cast("bigint")))
+        history = ledger.read_all("raw", RAW_DDL)
+        ledger.write("raw", batch_id, attempt, batch.select("src_row", *rules.EXPORT_COLUMNS))
+        new = spark.read.schema(RAW_DDL).parquet(ledger.path("raw", batch_id, attempt))
+        if new.isEmpty():
             return
-        written = ledger.read_written("raw", batch_id, attempt, raw_counts, RAW_DDL + b_ddl)
-        history = ledger.read_buckets("raw", RAW_DDL + b_ddl, touched, latest=False)
-        revised = materialize(_affected(history, written.select("order_id").distinct()))
-        rows = revised.unionByName(written).drop("_b")
-        stage = materialize(CL.build_stage(rows, master, as_of, materialize).withColumn("_b", order_bucket(buckets)))
-        fresh = {
-            "clean": (CL.clean_lines(stage).withColumn("_b", order_bucket(buckets)), CLEAN_DDL),
-            "rejects": (CL.route_rejects(stage, "_b"), REJECTS_DDL),
-            "log": (CL.change_log(stage, "_b"), LOG_DDL),
-        }
-        counts = {"raw": raw_counts}
-        for name, (df, ddl) in fresh.items():
-            kept = _without_rows(ledger.read_buckets(name, ddl + b_ddl, touched), revised.select("src_row"))
-            new_version = kept.unionByName(df.select(*kept.columns))
-            per_bucket = ledger.write_buckets(name, batch_id, attempt, new_version, "_b")
-            counts[name] = {b: per_bucket.get(b, 0) for b in touched}
-        untouched = ledger.read_buckets("clean", CLEAN_DDL + b_ddl).where(~F.col("_b").isin(*touched))
-        this_batch = ledger.read_written("clean", batch_id, attempt, counts["clean"], CLEAN_DDL + b_ddl)
-        clean_now = untouched.unionByName(this_batch).drop("_b")
-        ledger.write("monthly", batch_id, attempt, R.monthly_kpis(R.valid_sales(clean_now)))
-        ledger.commit(batch_id, attempt, ["monthly"], buckets=counts)
+        revised = materialize(_affected(history, new.select("order_id").distinct()))
+        write("revised", revised.select("src_row"))
+        result = CL.outputs(CL.stored_stage(CL.build_stage(revised.unionByName(new), master, as_of, materialize)))
+        write("clean", result.clean)
+        write("rejects", result.rejects)
+        write("log", result.log)
+        ledger.write("monthly", batch_id, attempt, R.monthly_kpis(R.valid_sales(_output(ledger, "clean", (batch_id, attempt)))))
+        ledger.commit(batch_id, attempt, ["raw", "revised", *OUTPUT_DDL, "monthly"])
 
     return (raw_stream.writeStream.foreachBatch(apply)
             .option("checkpointLocation", f"{state_dir}/checkpoints/cleanup")
@@ -217,7 +208,4 @@ def start_stream_cleanup(raw_stream: DataFrame, master: ProductMaster, state_dir
 
 def stream_cleanup_table(spark: SparkSession, state_dir: str, name: str) -> DataFrame:
     ledger = BatchLedger(spark, f"{state_dir}/results")
-    if name == "monthly":
-        return ledger.read_last("monthly", MONTHLY_DDL)
-    ddl = {"clean": CLEAN_DDL, "rejects": REJECTS_DDL, "log": LOG_DDL}[name]
-    return ledger.read_buckets(name, ddl + ", _b int").drop("_b")
+    return ledger.read_last("monthly", MONTHLY_DDL) if name == "monthly" else _output(ledger, name)

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from ordermend.execution import write_rows
+
 
 class BatchLedger:
     def __init__(self, spark: SparkSession, root: str):
@@ -38,7 +40,7 @@ class BatchLedger:
         return uuid.uuid4().hex[:12]
 
     def write(self, name: str, batch_id: int, attempt: str, df: DataFrame) -> None:
-        df.write.mode("errorifexists").parquet(self.path(name, batch_id, attempt))
+        write_rows(df, self.path(name, batch_id, attempt))
 
     def write_buckets(self, name: str, batch_id: int, attempt: str, df: DataFrame, bucket_col: str) -> dict[int, int]:
         """Write ``df`` split by ``bucket_col`` (kept in the files too); return rows per bucket."""
@@ -71,9 +73,12 @@ class BatchLedger:
         rows = self.entries(table)
         return rows[-1] if rows else None
 
-    def read_all(self, table: str, schema: str) -> DataFrame:
-        """The union of every committed batch's output of ``table``."""
+    def read_all(self, table: str, schema: str, also: tuple[int, str] | None = None) -> DataFrame:
+        """The union of every committed batch's output of ``table``, and of that of the batch and attempt
+        ``also``, which is not committed yet."""
         paths = [self.path(table, r["batch_id"], r["attempt"]) for r in self.entries(table)]
+        if also:
+            paths.append(self.path(table, *also))
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
