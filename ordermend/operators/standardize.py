@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermend.functions import columns as C
+from ordermend.operators.few_matches import with_marks
 from ordermend.sources.master import ProductMaster, as_master
 
 
@@ -55,10 +56,11 @@ def enrich_from_master(df: DataFrame, master: ProductMaster | DataFrame) -> Data
 
 def order_votes(df: DataFrame, order_col: str = "order_id", email_col: str = "email_n") -> DataFrame:
     """The e-mail of each order that has a line without one and whose other lines agree. Reads two
-    columns; the result is small as a rule."""
-    email = F.col(email_col)
+    columns, and only lines of orders that may lack an e-mail move; the result is small as a rule."""
+    email, order = F.col(email_col), F.xxhash64(order_col)
+    lines = df.where(F.col(order_col).isNotNull()).select(order_col, email_col)
     return (
-        df.where(F.col(order_col).isNotNull()).groupBy(order_col)
+        with_marks(lines, order, lines.where(email.isNull()), order).where("_marked").groupBy(order_col)
         .agg(F.min(email_col).alias("_lo"), F.max(email_col).alias("_hi"), F.count_if(email.isNull()).alias("_missing"))
         .where((F.col("_missing") > 0) & (F.col("_lo") == F.col("_hi")))
         .select(F.concat(F.lit("o"), F.col(order_col)).alias("_vote_key"), F.col("_lo").alias("_vote_email"))

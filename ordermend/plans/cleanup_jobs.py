@@ -80,7 +80,7 @@ def cleanup_result(spark: SparkSession, data_dir: str, as_of: str | None = None,
                    master: ProductMaster | None = None) -> CL.CleanupResult:
     """The cleanup of the export in ``data_dir``, computed once for several readers."""
     master = master or read_master(spark, data_dir)
-    return CL.outputs(materialize(CL.build_stage(read_raw(spark, data_dir), master, as_of, materialize)))
+    return CL.outputs(CL.stored_stage(CL.build_stage(read_raw(spark, data_dir), master, as_of, materialize)))
 
 
 def route_rejects(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
@@ -121,7 +121,7 @@ def run_cleanup(raw: DataFrame, master: ProductMaster, as_of: str | None = None,
     """
     spark = raw.sparkSession
     store = store or TableStore(spark)
-    result = CL.outputs(materialize(CL.build_stage(raw, master, as_of, materialize)))
+    result = CL.outputs(CL.stored_stage(CL.build_stage(raw, master, as_of, materialize)))
     clean, rejects, log = result.clean, result.rejects, result.log
     CL.assert_clean_contract(clean, rejects, master)
     run_id = store.new_run()

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from ordermend.execution import write_rows
+
 OUTPUT_DIR_CONF = "spark.ordermend.outputDir"
 
 
@@ -43,7 +45,7 @@ class TableStore:
         return f"{self.root}/{name}/run={run_id}"
 
     def write(self, run_id: str, name: str, df: DataFrame) -> None:
-        df.write.mode("errorifexists").parquet(self.path(name, run_id))
+        write_rows(df, self.path(name, run_id))
 
     def commit(self, run_id: str, tables: list[str]) -> dict[str, int]:
         """Record the run as complete once all ``tables`` are written; return their row counts."""

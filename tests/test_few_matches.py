@@ -16,6 +16,7 @@ from ordermend.operators.duplicates import drop_exact_duplicates
 from ordermend.operators.few_matches import with_marks
 from ordermend.operators.matching import _with_neighbours
 from ordermend.operators.similar_sales import with_company
+from ordermend.operators.standardize import order_votes
 from ordermend.operators.synth import shuffle_rows
 
 PART_ROWS = 1000
@@ -85,3 +86,13 @@ def test_sales_without_company_are_left_out(spark):
 def test_emails_without_neighbours_are_left_out(spark):
     emails = spark.createDataFrame([("ab@x", "n"), ("cb@x", "n"), ("b@x", "n"), ("far@y", "n"), ("ab@x", "m")], "customer_email string, name string")
     assert sorted(map(tuple, _with_neighbours(emails).collect())) == [("ab@x", "n"), ("b@x", "n"), ("cb@x", "n")]
+
+
+def test_only_orders_without_an_email_meet(spark, export):
+    lines = export.select(F.col("src_row").cast("string").alias("order_id"), F.when(F.col("src_row") > 2, "a@x").alias("email_n"))
+    plan = order_votes(lines.unionByName(lines.where("order_id = 3").withColumn("order_id", F.lit("1"))))
+    assert [tuple(r) for r in plan.collect()] == [("o1", "a@x")]
+    text = io.StringIO()
+    with contextlib.redirect_stdout(text):
+        plan.explain()
+    assert "getbit" in text.getvalue()
