@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from ordermend.execution import materialize
 from ordermend.functions import rules
-from ordermend.operators.ordering import number_in_order
+from ordermend.operators.ordering import bucket_offsets, number_in_order
 
 HEADER = ",".join(rules.EXPORT_COLUMNS)
 BOM = "\ufeff"
@@ -64,7 +64,7 @@ def clean_lines(text: DataFrame) -> DataFrame:
 
 
 def assemble_records(lines: DataFrame, bucket_lines: int = DEFAULT_BUCKET_LINES) -> DataFrame:
-    """(file_name, line_no, record): data lines joined into records; ``line_no`` is the
+    """(file_name, line_no, record, _bucket): data lines joined into records; ``line_no`` is the
     record's first line. Input is the output of ``clean_lines``."""
     data = lines.where((F.col("text") != "") & ~F.col("is_header")).select(
         "file_name", "line_no", "text",
@@ -111,7 +111,7 @@ def assemble_records(lines: DataFrame, bucket_lines: int = DEFAULT_BUCKET_LINES)
     starts = marked.withColumn("_nxt_text", nxt_text).withColumn("_nxt_cont", nxt_cont).where(~F.col("_cont"))
     record = F.when(F.col("_nxt_cont"), F.concat(F.col("text"), F.lit("\n"), F.col("_nxt_text"))).otherwise(
         F.col("text"))
-    return starts.select("file_name", "line_no", record.alias("record"))
+    return starts.select("file_name", "line_no", record.alias("record"), "_bucket")
 
 
 def _unquote(token: Column) -> Column:
@@ -137,7 +137,8 @@ def parse_records(records: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class LoadedFiles:
-    """The result of reading delivered files: raw rows, quarantined records, cleaned lines."""
+    """The result of reading delivered files: raw rows, quarantined records, cleaned lines, and all records
+    with their ``reason`` (the text only of quarantined ones)."""
 
     raw: DataFrame
     quarantine: DataFrame
@@ -153,16 +154,16 @@ def load_export_files(text: DataFrame, bucket_lines: int = DEFAULT_BUCKET_LINES,
     first line number.
     """
     lines = clean_lines(text)
-    # Parsed once and kept: the numbering, the raw rows and the quarantine all read it.
-    records = materialize(parse_records(assemble_records(lines, bucket_lines)))
-    good = records.where(F.col("reason").isNull())
-    numbered = number_in_order(
-        good, ["file_name", "line_no"],
-        {"_f": F.col("file_name"), "_b": line_bucket("line_no", bucket_lines)},
-        "src_row",
-    )
-    raw = numbered.select(
-        (F.col("src_row") + F.lit(first_src_row - 1)).cast("bigint").alias("src_row"),
+    # Parsed once and kept: the numbering, the raw rows and the quarantine all read it. Good records are
+    # numbered within their bucket while they still lie together, so that they don't move again.
+    bucket, is_good = ["file_name", "_bucket"], F.col("reason").isNull()
+    upto = Window.partitionBy(*bucket).orderBy("line_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    records = materialize(parse_records(assemble_records(lines, bucket_lines)).withColumns({
+        "_place": F.sum(is_good.cast("int")).over(upto), "record": F.when(~is_good, F.col("record"))}))
+    good = records.where(is_good)
+    offsets = bucket_offsets(good.groupBy(*bucket).agg(F.count(F.lit(1)).alias("_n")), bucket).select(*bucket, "_offset")
+    raw = good.join(offsets, bucket).select(
+        (F.col("_offset") + F.col("_place") + F.lit(first_src_row - 1)).cast("bigint").alias("src_row"),
         *[F.col("fields")[i].alias(c) for i, c in enumerate(rules.EXPORT_COLUMNS)],
     )
     quarantine = records.where(F.col("reason").isNotNull()).select(
