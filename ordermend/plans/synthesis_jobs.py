@@ -65,9 +65,8 @@ def _sources(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame,
 def inject_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every priced line once, in its own order, as twelve text columns of which some are corrupted."""
     lineitem, orders, part, customers = _sources(spark, data_dir)
-    lines = G.priced_orders(lineitem, orders, customers, part).withColumn("src_row", F.col("line_no"))
-    people = G.gen_customers(spark.range(1, customers + 1).toDF("customer_id"))
-    return G.inject_faults(G.render_lines(lines, people))
+    lines = G.lines_of_orders(lineitem, orders, part).withColumn("src_row", F.col("line_no"))
+    return G.inject_faults(G.render_lines(G.add_products(lines, part), customers))
 
 
 def synthesize_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +85,7 @@ def write_sample(spark: SparkSession, data_dir: str, lines: int | None = None, s
     """
     store = store or TableStore(spark)
     if lines is None:
-        lines = first_per_key(spark, data_dir).count()
+        lines = read_table(spark, data_dir, "lineitem").select("l_orderkey", "l_partkey").distinct().count()
     run_id = store.new_run()
     store.write(run_id, "sample_master", validate_master(G.sample_master(read_table(spark, data_dir, "part"))).df)
     customers = read_table(spark, data_dir, "customer").count()
