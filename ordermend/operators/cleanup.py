@@ -18,7 +18,7 @@ from ordermend import schemas
 from ordermend.execution import materialize
 from ordermend.functions import columns as C
 from ordermend.functions import rules
-from ordermend.operators.duplicates import ROW_HASHES, mark_copies, repeated_rows, with_row_hashes
+from ordermend.operators.duplicates import ROW_HASHES, mark_copies, maybe_repeated, repeated_rows, with_row_hashes
 from ordermend.operators.few_matches import with_marks
 from ordermend.operators.standardize import (
     enrich_from_master,
@@ -70,16 +70,20 @@ def reject_reason(as_of: Column, statuses: Sequence[str] = rules.STATUSES) -> Co
 
 
 def build_stage(raw: DataFrame, master: ProductMaster | DataFrame, as_of: str | None = None,
-                settle: Callable[[DataFrame], DataFrame] = lambda lookup: lookup) -> DataFrame:
+                settle: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """All candidate values, whether it is a copy, and the reject reason of every raw row.
 
     ``settle`` is applied to the two tables of repeated rows and of e-mails by order, which
-    ``materialize`` computes once. Without it nothing is written. Only rows that may be repeated or
-    lack an e-mail meet these tables; all others stay where they are.
+    ``materialize`` computes once. Without it nothing is written, and the export is read once less while
+    more is shuffled. Only rows that may be repeated or lack an e-mail meet these tables; all others stay
+    where they are.
     """
     raw = raw.select("src_row", *rules.EXPORT_COLUMNS)
-    repeated = settle(repeated_rows(with_row_hashes(raw)))
-    votes = settle(order_votes(standardize_order_fields(raw)))
+    repeated, votes = with_row_hashes(raw), order_votes(standardize_order_fields(raw))
+    if settle:
+        repeated, votes = settle(repeated_rows(maybe_repeated(repeated))), settle(votes)
+    else:
+        repeated = repeated_rows(repeated)
     first_hash = F.col(ROW_HASHES[0])
     rows = with_marks(with_row_hashes(raw), first_hash, repeated, first_hash).withColumn("email_n", C.normalize_email("customer_email"))
     asks = F.col("_marked") | (F.col("order_id").isNotNull() & F.col("email_n").isNull())
@@ -91,12 +95,14 @@ def build_stage(raw: DataFrame, master: ProductMaster | DataFrame, as_of: str |
 
 
 def stored_stage(stage: DataFrame) -> DataFrame:
-    """``stage``, computed once for several readers. E-mails fill much of it, so each is stored as in the
-    raw row alone, beside the few recovered ones."""
+    """``stage``, computed once for several readers. E-mails, times and prices fill much of it, so each is
+    stored as in the raw row alone, beside the few recovered e-mails."""
     recovered = F.when(F.col("email_recovered"), F.col("email_final")).alias("_recovered")
-    stored = materialize(stage.select(*[c for c in stage.columns if c not in ("email_n", "email_final")], recovered))
     email = C.normalize_email("customer_email")
-    return stored.withColumns({"email_n": email, "email_final": F.coalesce(email, "_recovered")}).select(*stage.columns)
+    again = {"email_n": email, "email_final": F.coalesce(email, "_recovered"),
+             "ordered_at": C.parse_order_time("order_date"), "price_n": C.parse_price("unit_price")}
+    stored = materialize(stage.select(*[c for c in stage.columns if c not in again], recovered))
+    return stored.withColumns(again).select(*stage.columns)
 
 
 def route_rejects(stage: DataFrame) -> DataFrame:

@@ -41,6 +41,15 @@ def repeated_rows(hashed: DataFrame, order_col: str = "src_row") -> DataFrame:
     return hashed.groupBy(*ROW_HASHES).agg(F.min(order_col).alias("_first"), F.count("*").alias("_n")).where("_n > 1").drop("_n")
 
 
+def maybe_repeated(hashed: DataFrame) -> DataFrame:
+    """The rows that may have an equal: each shares 40 bits of its first hash with another row, or a mark
+    with such a row. Every repeated row is among them. Finding them moves only these bits, but reads
+    ``hashed`` twice."""
+    bits = F.shiftrightunsigned(ROW_HASHES[0], 24)
+    shared = hashed.groupBy(bits.alias("_shared")).count().where("count > 1")
+    return with_marks(hashed, bits, shared, F.col("_shared")).where("_marked").drop("_marked")
+
+
 def mark_copies(hashed: DataFrame, repeated: DataFrame, order_col: str = "src_row", out: str = "is_copy") -> DataFrame:
     """Add ``out``: whether an equal row with a lower ``order_col`` exists. ``repeated`` comes from
     ``repeated_rows``. While it is small, Spark sends it to the rows, and these stay where they are."""

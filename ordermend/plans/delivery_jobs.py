@@ -81,15 +81,19 @@ def quarantine_by_reason_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_delivery(spark: SparkSession, data_dir: str, as_of: str | None = None,
-                   store: TableStore | None = None) -> DataFrame:
+                   store: TableStore | None = None, clean_before: DataFrame | None = None) -> DataFrame:
     """Add the delivered files to the export, clean both together, publish the result and the
-    monthly KPIs, and return how each month changed. The input tables stay as they are."""
+    monthly KPIs, and return how each month changed. The input tables stay as they are.
+
+    ``clean_before`` may hold the clean lines of the export alone, which are computed otherwise."""
     store, load_run = load_and_store(spark, data_dir, store)
     raw = read_raw(spark, data_dir)
     last = raw.agg(F.max("src_row")).first()[0] or 0
     delivered = store.read(RAW_TABLE, load_run).withColumn("src_row", F.col("src_row") + last)
     run = run_cleanup(raw.unionByName(delivered), read_master(spark, data_dir), as_of, store)
-    before = R.monthly_kpis(R.valid_sales(lazy_cleanup(spark, data_dir, as_of).clean))
+    if clean_before is None:
+        clean_before = lazy_cleanup(spark, data_dir, as_of).clean
+    before = R.monthly_kpis(R.valid_sales(clean_before))
     after = publish(materialize(R.monthly_kpis(R.valid_sales(run.table("sales_lines")))), "monthly_kpis")
     return R.monthly_changes(before, after)
 
@@ -99,6 +103,6 @@ def compare_cleanup_runs(spark: SparkSession, data_dir: str, as_of: str | None =
     """What a delivery changes in the clean lines: the export is cleaned alone, then together with the
     delivered files, and the two stored runs are compared cell by cell."""
     store = store or TableStore(spark)
-    before = run_cleanup_job(spark, data_dir, as_of, store).run_id
-    merge_delivery(spark, data_dir, as_of, store)
-    return compare_runs(store, "sales_lines", before, store.latest_run("sales_lines"))
+    before = run_cleanup_job(spark, data_dir, as_of, store)
+    merge_delivery(spark, data_dir, as_of, store, before.table("sales_lines"))
+    return compare_runs(store, "sales_lines", before.run_id, store.latest_run("sales_lines"))

@@ -70,7 +70,7 @@ def assemble_records(lines: DataFrame, bucket_lines: int = DEFAULT_BUCKET_LINES)
         "file_name", "line_no", "text",
         ((F.length("text") - F.length(F.replace(F.col("text"), F.lit('"'), F.lit("")))) % 2 == 1).alias("odd"),
         line_bucket("line_no", bucket_lines).alias("_bucket"),
-    )
+    ).where(F.col("file_name").isNotNull() & F.col("_bucket").isNotNull())  # said here, so that both readers share one shuffle
     in_bucket = Window.partitionBy("file_name", "_bucket").orderBy("line_no")
     upto = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     odd_int = F.col("odd").cast("int")

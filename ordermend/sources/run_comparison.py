@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermend.execution import materialize
-from ordermend.functions import columns as C
 from ordermend.operators.duplicates import ROW_HASHES, with_row_hashes
+from ordermend.operators.few_matches import with_marks
 from ordermend.sources.store import TableStore
 
 RANGE_ROWS = 1 << 12
@@ -69,18 +69,28 @@ def compare_runs(store: TableStore, table: str, old_run: str, new_run: str, key:
     ranges = materialize(changed_ranges(*[stored_digests(store, table, run, key) for run in (old_run, new_run)]))
     within = _stretches(ranges, key)
 
-    def rows(run_id: str, side: str) -> DataFrame:
+    def rows(run_id: str) -> DataFrame:
         df = store.read(table, run_id).where(within)
-        texts = F.struct(*[F.col(c).cast("string").alias(c) for c in df.columns if c != key])
-        return df.join(ranges, _range_of(key) == F.col("range"), "left_semi").select(key, texts.alias(side))
-
-    old, new = rows(old_run, "_old"), rows(new_run, "_new")
-    names = old.schema["_old"].dataType.names
-    entry = lambda change, name, a, b: F.struct(
-        F.lit(change).alias("change"), name.cast("string").alias("column_name"), a.cast("string").alias("old_value"), b.cast("string").alias("new_value"))
-    nothing = F.lit(None)
-    cells = F.filter(F.array(*[entry("changed", F.lit(c), F.col("_old")[c], F.col("_new")[c]) for c in names]),
-                     lambda e: ~e["old_value"].eqNullSafe(e["new_value"]))
-    entries = F.when(F.col("_old").isNull(), F.array(entry("added", nothing, nothing, nothing))).when(
-        F.col("_new").isNull(), F.array(entry("removed", nothing, nothing, nothing))).otherwise(cells)
-    return old.join(new, key, "full_outer").select(key, F.inline(entries))
+        texts = [F.col(c).cast("string").alias(c) for c in df.columns if c != key]
+        return df.join(ranges, _range_of(key) == F.col("range"), "left_semi").select(key, *texts)
+
+    old, new = rows(old_run), rows(new_run)
+    names = [c for c in old.columns if c != key]
+
+    # Rows first meet as hashes. Only those that changed meet again with their texts.
+    def hashes(df: DataFrame, side: str) -> DataFrame:
+        return with_row_hashes(df, names).select(key, F.struct(*ROW_HASHES).alias(side))
+
+    change = F.when(F.col("_old").isNull(), "added").when(F.col("_new").isNull(), "removed").otherwise("changed")
+    differing = materialize(hashes(old, "_old").join(hashes(new, "_new"), key, "full_outer").where(
+        ~F.col("_old").eqNullSafe(F.col("_new"))).select(key, change.alias("change")))
+    changed = differing.where("change = 'changed'").select(F.xxhash64(key).alias("_changed"))
+
+    def texts(df: DataFrame, side: str) -> DataFrame:
+        return with_marks(df, F.xxhash64(key), changed, F.col("_changed")).where("_marked").select(key, F.struct(*names).alias(side))
+
+    cells = F.filter(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col("_old")[c].alias("old_value"), F.col("_new")[c].alias("new_value"))
+                               for c in names]), lambda e: ~e["old_value"].eqNullSafe(e["new_value"]))
+    within_rows = texts(old, "_old").join(texts(new, "_new"), key).select(key, F.lit("changed").alias("change"), F.inline(cells))
+    nothing = [F.lit(None).cast("string").alias(c) for c in ("column_name", "old_value", "new_value")]
+    return within_rows.unionByName(differing.where("change <> 'changed'").select(key, "change", *nothing))
