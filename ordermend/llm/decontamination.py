@@ -10,7 +10,6 @@ or of some ``STRETCH_WORDS`` in a row, since a long enough part of a passage giv
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,23 +28,22 @@ BROADCAST_ROWS = 1_000_000
 
 def words(text: Column) -> Column:
     """Lower-case runs of letters and digits."""
-    return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
 
 
-def masked_hash(number: int, mask: str) -> Callable[[Column], Column]:
-    """The hash of the window that begins at a place of ``_words``, as one mask sees it."""
-    used = [k for k, digit in enumerate(mask) if digit == "1"]
-    return lambda i: F.xxhash64(F.lit(number), *[F.get("_words", i + k) for k in used])
+def masked_hash(number: int, mask: str) -> Column:
+    """The hash of the window that begins at ``place`` in ``_words``, as one mask sees it."""
+    return F.xxhash64(F.lit(number), *[F.get("_words", F.col("place") + k) for k, digit in enumerate(mask) if digit == "1"])
 
 
 def windows(df: DataFrame, masks: tuple[str, ...]) -> DataFrame:
-    """``_id``, ``place`` and ``seed`` for every window and mask over the array ``_words``."""
-    span = len(masks[0])
-    last = F.size("_words") - span
-    places = F.sequence(F.lit(0), last)
-    hashes = [F.transform(places, masked_hash(number, mask)) for number, mask in enumerate(masks)]
-    return df.where(last >= 0).select("_id", (last + 1).alias("_windows"), F.posexplode(F.concat(*hashes)).alias("_at", "seed")).select(
-        "_id", (F.col("_at") % F.col("_windows")).alias("place"), "seed")
+    """``_id``, ``place`` and ``seed`` for every window and mask over the array ``_words``.
+
+    Spark compiles this whole loop, as it would not with functions over arrays such as ``transform``.
+    """
+    last = F.size("_words") - len(masks[0])
+    places = df.select("_id", "_words", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))).alias("place"))
+    return places.select("_id", "place", F.explode(F.array(*[masked_hash(number, mask) for number, mask in enumerate(masks)])).alias("seed"))
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -62,9 +60,11 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     seeds = stored(windows(items, masks).toDF("item", "item_place", "seed"))
     if seeds.count() <= BROADCAST_ROWS:
         seeds = F.broadcast(seeds)
-    texts = docs.select(F.col(id_col).alias("_id"), words(F.col(text_col)).alias("_words"))
-    hits = stored(windows(texts, masks).join(seeds, "seed").select("_id", "item", (F.col("place") - F.col("item_place")).alias("shift")).distinct())
-    beside = hits.join(texts.withColumnRenamed("_words", "_doc"), "_id").join(items.toDF("item", "_words"), "item")
+    texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
+    split = words(F.col("_text"))
+    hits = stored(windows(texts.select("_id", split.alias("_words")), masks).join(seeds, "seed").select("_id", "item", (F.col("place") - F.col("item_place")).alias("shift")).distinct())
+    hit_texts = texts.join(hits.select("_id"), "_id", "left_semi").select("_id", split.alias("_doc"))
+    beside = hits.join(hit_texts, "_id").join(items.toDF("item", "_words"), "item")
     in_place = F.filter(F.sequence(F.lit(0), F.size("_words") - 1), lambda i: (i + F.col("shift") >= 0) & (
         F.get("_doc", i + F.col("shift")) == F.get("_words", i)))
     beside = beside.select("_id", "item", F.size("_words").alias("item_words"), in_place.alias("_places"))

@@ -193,3 +193,11 @@ def test_part_of_a_benchmark_passage(spark):
     bench = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
     found = {r["doc_id"]: (r["matched_words"], r["item_words"]) for r in decontamination.find_passages(docs, bench).collect()}
     assert found == {1: (40, 59), 2: (20, 59)}
+
+
+def test_windows_are_hashed_in_compiled_code(spark):
+    docs = spark.createDataFrame([(1, "a b c d e f g h"), (2, "a b c d e f"), (3, None)], "_id long, text string")
+    windows = decontamination.windows(docs.select("_id", decontamination.words(F.col("text")).alias("_words")), decontamination.MASKS)
+    steps = [line for line in windows._jdf.queryExecution().executedPlan().toString().splitlines() if "Generate" in line]
+    assert steps and all("*(" in line.split("Generate")[0] for line in steps)
+    assert sorted((r["_id"], r["place"]) for r in windows.collect()) == [(1, 0), (1, 0), (1, 1), (1, 1)]
