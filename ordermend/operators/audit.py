@@ -27,20 +27,22 @@ class Check:
     predicate: Column
 
 
-def row_facts(raw: DataFrame, master: ProductMaster | DataFrame) -> DataFrame:
-    """Raw rows with the master name (when the sku is known) and the parsed time."""
+def with_master_name(rows: DataFrame, master: ProductMaster | DataFrame) -> DataFrame:
+    """Add ``sku_known`` and, where it is true, ``master_name``."""
     lookup = as_master(master).df.where(F.col("sku") != F.lit("")).select(
         F.col("sku").alias("_m_sku"), F.col("product_name").alias("master_name"))
-    return (
-        raw.select("src_row", *rules.EXPORT_COLUMNS)
-        .join(lookup, F.col("sku") == F.col("_m_sku"), "left")
-        .withColumn("sku_known", F.col("_m_sku").isNotNull())
-        .drop("_m_sku")
-        .withColumn("ordered_at", C.parse_order_time("order_date"))
-    )
+    return rows.join(lookup, F.col("sku") == F.col("_m_sku"), "left").withColumn("sku_known", F.col("_m_sku").isNotNull()).drop("_m_sku")
+
+
+def row_facts(raw: DataFrame, master: ProductMaster | DataFrame) -> DataFrame:
+    """Raw rows with the master name (when the sku is known) and the parsed time."""
+    return with_master_name(raw.select("src_row", *rules.EXPORT_COLUMNS), master).withColumn(
+        "ordered_at", C.parse_order_time("order_date"))
 
 
 COPY_CHECK = 2
+# What these checks count depends on a row's sku and product name alone.
+PRODUCT_CHECKS = (13, 14)
 
 
 def audit_checks(as_of: str | None = None, countries: Sequence[str] = rules.COUNTRIES,
@@ -87,10 +89,14 @@ def as_report(wide: DataFrame) -> DataFrame:
 
 def audit_report(raw: DataFrame, master: ProductMaster | DataFrame, as_of: str | None = None) -> DataFrame:
     """The fifteen audit rows of a raw export. Reads only; changes nothing."""
-    counts = row_facts(raw, master).agg(*[
-        F.count_if(_holds(c)).alias(f"c{c.number}") for c in audit_checks(as_of) if c.number != COPY_CHECK])
+    checks = audit_checks(as_of)
+    counts = raw.withColumn("ordered_at", C.parse_order_time("order_date")).agg(*[
+        F.count_if(_holds(c)).alias(f"c{c.number}") for c in checks if c.number not in (COPY_CHECK, *PRODUCT_CHECKS)])
+    # Only different products meet the master, however large it is.
+    products = with_master_name(raw.groupBy("sku", "product_name").agg(F.count("*").alias("_rows")), master).agg(*[
+        F.coalesce(F.sum(F.when(_holds(c), F.col("_rows"))), F.lit(0)).alias(f"c{c.number}") for c in checks if c.number in PRODUCT_CHECKS])
     different = with_row_hashes(raw).agg(F.count_distinct(*ROW_HASHES).alias("_different"))
-    return as_report(counts.crossJoin(different).withColumn(f"c{COPY_CHECK}", F.col("c1") - F.col("_different")))
+    return as_report(counts.crossJoin(products).crossJoin(different).withColumn(f"c{COPY_CHECK}", F.col("c1") - F.col("_different")))
 
 
 def row_flags(raw: DataFrame, master: ProductMaster | DataFrame, as_of: str | None = None) -> DataFrame:

@@ -46,18 +46,20 @@ def bucket_offsets(counts: DataFrame, bucket_cols: Sequence[str], count_col: str
 
 
 def number_in_order(df: DataFrame, order_cols: Sequence[Column | str], bucket_exprs: dict[str, Column],
-                    out: str) -> DataFrame:
+                    out: str, late: dict[str, Column] | None = None) -> DataFrame:
     """Add ``out``: 1-based, gap-free row numbers in ``order_cols`` order.
 
     ``bucket_exprs`` name the columns that split rows into ordered buckets; ordering by them
     and then by ``order_cols`` must equal ordering by ``order_cols`` alone (for example the
     file name and ``line_no div 65536`` for rows ordered by file name and line number).
     ``order_cols`` must be unique and the bucket columns never NULL. The result does not
-    depend on partitioning.
+    depend on partitioning. The columns ``late`` are added once the rows lie in their buckets, so
+    that ``order_cols`` can name what need not be shuffled.
     """
     names = list(bucket_exprs)
     keyed = df.withColumns(bucket_exprs)
-    local = keyed.withColumn("_local", F.row_number().over(Window.partitionBy(*names).orderBy(*map(_c, order_cols))))
+    dealt = keyed.repartition(*names).withColumns(late) if late else keyed
+    local = dealt.withColumn("_local", F.row_number().over(Window.partitionBy(*names).orderBy(*map(_c, order_cols))))
     counts = keyed.groupBy(*names).agg(F.count(F.lit(1)).alias("_n"))
     offsets = bucket_offsets(counts, names).select(*names, "_offset")
     # Joining on the window's own partition columns keeps the rows where the window left them.

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from ordermend.operators import synth as G
+from ordermend.operators.audit import audit_report
 from ordermend.operators.cleanup import build_stage, stored_stage
 from ordermend.operators.duplicates import maybe_repeated, repeated_rows, with_row_hashes
 from ordermend.plans.runtime import read_master, read_raw, read_table
@@ -70,3 +71,20 @@ def test_added_rows_are_compared_without_their_texts(spark, tmp_path, monkeypatc
     monkeypatch.setattr(run_comparison, "materialize", lambda df: kept.append(compute(df)) or kept[-1])
     assert run_comparison.compare_runs(store, "lines", *runs).count() == 4990
     assert kept[-1].columns == ["src_row", "change"] and kept[-1].count() == 4990
+
+
+def test_shuffled_lines_move_without_digests(spark):
+    lines = spark.range(500).select(F.col("id").alias("line_no"), F.lit(1).alias("copy"))
+    plan = plan_of(G.shuffle_rows(lines, 1)).splitlines()
+    deal = next(i for i, line in enumerate(plan) if "Exchange hashpartitioning(_p" in line)
+    assert any("unhex" in line for line in plan[:deal]) and not any("unhex" in line for line in plan[deal:deal + 3])
+
+
+def test_audited_rows_do_not_move_to_a_large_master(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_of(audit_report(read_raw(spark, data_dir("sf0.001")), read_master(spark, data_dir("sf0.001"))))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    joined = plan.splitlines()[next(i for i, line in enumerate(plan.splitlines()) if "SortMergeJoin" in line):]
+    assert "HashAggregate(keys=[sku" in "".join(joined[1:4])
